@@ -226,3 +226,12 @@ def shipment_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(orphans(labels, "ShipmentIdRef", ship_keys, "labels"))
         .unionByName(orphans(details, "ShipmentIdRef", ship_keys, "details"))
     )
+
+
+# Reference SQL (DuckDB): 2-minute windows aligned to the epoch.
+SHIPMENT_TUMBLING_WINDOWS_SQL = """
+SELECT msg_id, publish_time,
+       to_timestamp((epoch_us(publish_time) // 120000000) * 120) AS window_start,
+       to_timestamp((epoch_us(publish_time) // 120000000) * 120 + 120) AS window_end
+FROM shipment_feed
+"""

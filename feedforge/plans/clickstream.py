@@ -153,3 +153,12 @@ def checkout_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     # the total is taken over the grouped rows, one per method pair
     total = F.sum("checkouts").over(Window.partitionBy())
     return g.select("*", (F.col("checkouts") / total).alias("share"))
+
+
+# Reference SQL (DuckDB): 10-second windows aligned to the epoch.
+PIXEL_TUMBLING_WINDOWS_SQL = """
+SELECT msg_id, publish_time,
+       to_timestamp((epoch_us(publish_time) // 10000000) * 10) AS window_start,
+       to_timestamp((epoch_us(publish_time) // 10000000) * 10 + 10) AS window_end
+FROM pixel_hits
+"""

@@ -210,3 +210,12 @@ def delivery_lead_time(spark: SparkSession, tables_dir: str, zone: str = "Europe
         "delivered_at",
         lead.alias("lead_hours"),
     )
+
+
+# Reference SQL (DuckDB): both one-minute windows, sliding every 30 seconds,
+# that hold each message.
+TRACKING_SLIDING_WINDOWS_SQL = """
+WITH b AS (SELECT msg_id, publish_time, (epoch_us(publish_time) // 30000000) * 30 AS s FROM tracking_feed)
+SELECT msg_id, publish_time, to_timestamp(s + o) AS window_start, to_timestamp(s + o + 60) AS window_end
+FROM b, (VALUES (-30), (0)) AS shifts(o)
+"""
