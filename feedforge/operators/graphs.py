@@ -2,8 +2,10 @@
 
 Both algorithms keep the graph as edge and vertex DataFrames, run one
 join plus aggregation per step and cut the lineage with ``checkpoint()``
-(reliable, in the cluster's shared checkpoint folder) every few steps,
-so plans stay small and a lost executor recomputes at most a few steps.
+(reliable, in the cluster's shared checkpoint folder) every few steps.
+Each step reads the previous vertex values once, so plans grow
+linearly between cuts, and a lost executor recomputes at most those
+steps.
 """
 
 from __future__ import annotations
@@ -25,43 +27,59 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 200,
-    checkpoint_every: int = 5,
+    max_iter: int = 300,
+    steps_per_check: int = 5,
+    checkpoint_every: int = 2,
 ) -> DataFrame:
     """Weighted PageRank of ``edges(src, dst, weight)``.
 
     Out-edges are followed in proportion to their weight, pages without
     out-edges spread their rank evenly over all pages, and teleportation
-    is uniform. Iterates until the L1 change is below ``tol``. Returns
-    ``(page, rank)`` with ranks summing to 1.
+    is uniform. Because the dangling mass is spread like the teleport
+    vector, the result is the solution of ``x = d·M·x + (1-d)/n`` with
+    dangling columns left empty, scaled to sum 1; so a step needs no
+    global sum and several steps run in one job. Stops when the L1
+    change of the last step in a block is below ``tol``. Returns
+    ``(page, rank)``.
     """
     ensure_checkpoint_dir(spark)
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    norm = e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-    norm = norm.checkpoint(eager=True)
-    nodes = e.select(F.col("src").alias("page")).union(e.select(F.col("dst").alias("page"))).distinct()
-    nodes = nodes.join(out_w.select(F.col("src").alias("page"), F.lit(True).alias("has_out")), "page", "left")
-    nodes = nodes.select("page", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True)
+    norm = e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"), F.lit(False).alias("self"))
+    nodes = e.select(F.col("src").alias("page")).union(e.select(F.col("dst").alias("page"))).distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("rank"))
-    for step in range(1, max_iter + 1):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = norm.join(ranks.select(F.col("page").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("page")).agg(
-            F.sum(F.col("p") * F.col("rank")).alias("c")
+    # a zero-weight self row per page keeps every page in the result and
+    # carries its previous value through the same join
+    # partitioned by source once, so each step's join reads it in place
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    steps = (
+        norm.unionByName(
+            nodes.select(F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
         )
-        new = ranks.select("page", "has_out", F.col("rank").alias("old")).join(contrib, "page", "left").select(
-            "page", "has_out", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
-        )
-        new = _cut(new, step, checkpoint_every)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
-        ranks = new.select("page", "has_out", "rank")
+        .repartition(parts, "src")
+        .checkpoint(eager=True)
+    )
+    base = F.lit((1.0 - damping) / n)
+    x = nodes.select("page", F.lit(1.0 / n).alias("rank"))
+    done, block = 0, 0
+    while done < max_iter:
+        for _ in range(steps_per_check):
+            joined = steps.join(x.select(F.col("page").alias("src"), "rank"), "src")
+            x = joined.groupBy(F.col("dst").alias("page")).agg(
+                (base + F.lit(damping) * F.sum(F.col("p") * F.col("rank"))).alias("rank"),
+                F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
+            )
+            done += 1
+        block += 1
+        x = _cut(x, block, checkpoint_every)
+        delta = x.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        x = x.select("page", "rank")
         if delta < tol:
             break
-    return ranks.select("page", "rank")
+    total = x.agg(F.sum("rank")).first()[0]
+    return x.select("page", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def connected_components(

@@ -32,6 +32,7 @@ from ..functions.text import (
     plain_number_or_null,
     split_keep_leading,
 )
+from ..functions import memo
 from .quality import REJECT, Field, TableSpec, first_reason, table
 
 LOG_SCHEMA = (
@@ -146,19 +147,8 @@ def _add_reason(df: DataFrame, reason: Column) -> DataFrame:
     return df.withColumn(REJECT, reason)
 
 
-def pixel_requests(df: DataFrame, value: str = "value") -> DataFrame:
-    """Parse the log JSON; add ``_url`` (lower-cased), ``_user_agent``,
-    ``_receive_ts``, ``_referer`` and a reason for unusable entries."""
-    parsed = _barrier(df, F.from_json(F.col(value), LOG_SCHEMA, JSON_OPTIONS), "_log")
+def _requests_exprs(value: str) -> dict[str, Column]:
     log = F.col("_log")
-    out = parsed.select(
-        *[c for c in df.columns],
-        F.lower(log["httpRequest"]["requestUrl"]).alias("_url"),
-        log["httpRequest"]["userAgent"].alias("_user_agent"),
-        log["receiveTimestamp"].alias("_receive_ts"),
-        log["httpRequest"]["referer"].alias("_referer"),
-        (log.isNull() | log["_corrupt_record"].isNotNull() | ~F.col(value).rlike("\\A\\s*\\{")).alias("_not_object"),
-    )
     url = F.col("_url")
     reason = first_reason(
         (F.col("_not_object"), "payload is not a JSON object"),
@@ -167,7 +157,26 @@ def pixel_requests(df: DataFrame, value: str = "value") -> DataFrame:
         (F.col("_receive_ts").isNull(), "log entry has no receiveTimestamp string"),
         (F.instr(url, "?") <= 1, "request URL has no query after its first character"),
     )
-    return _add_reason(out, reason).drop("_not_object")
+    return {
+        "parse": F.from_json(F.col(value), LOG_SCHEMA, JSON_OPTIONS),
+        "fields": [
+            F.lower(log["httpRequest"]["requestUrl"]).alias("_url"),
+            log["httpRequest"]["userAgent"].alias("_user_agent"),
+            log["receiveTimestamp"].alias("_receive_ts"),
+            log["httpRequest"]["referer"].alias("_referer"),
+            (log.isNull() | log["_corrupt_record"].isNotNull() | ~F.col(value).rlike("\\A\\s*\\{")).alias("_not_object"),
+        ],
+        "reason": reason,
+    }
+
+
+def pixel_requests(df: DataFrame, value: str = "value") -> DataFrame:
+    """Parse the log JSON; add ``_url`` (lower-cased), ``_user_agent``,
+    ``_receive_ts``, ``_referer`` and a reason for unusable entries."""
+    e = memo(("pixel_requests", value), lambda: _requests_exprs(value))
+    parsed = _barrier(df, e["parse"], "_log")
+    out = parsed.select(*df.columns, *e["fields"])
+    return _add_reason(out, e["reason"]).drop("_not_object")
 
 
 def _param_entries(query: Column) -> Column:
@@ -183,22 +192,13 @@ def _param_entries(query: Column) -> Column:
     )
 
 
-def pixel_params(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_params``: the decoded parameter map of each usable message.
-
-    A repeated key keeps its last token, even a null one; ``user_agent``
-    and ``receive_timestamp`` are then set from the envelope. A token of
-    only '=' signs or a bad escape in any value rejects the message."""
-    req = pixel_requests(df, value)
+def _params_exprs() -> dict[str, Column]:
     ok = F.col(REJECT).isNull()
     query = F.when(ok, F.substring(F.col("_url"), F.instr(F.col("_url"), "?") + 1, 1 << 30))
     decoded = F.transform(
         _param_entries(query),
         lambda e: F.struct(e["key"].alias("key"), e["raw"].alias("raw"), form_decode(e["raw"]).alias("value"), e["only_eq"].alias("only_eq")),
     )
-    # the decoded tokens become a plain column before the lambdas below
-    # read them, so splitting and decoding run once per message
-    staged = pin(req.withColumn("_entries", decoded), ["_entries"])
     entries = F.col("_entries")
     last = F.filter(
         entries,
@@ -212,14 +212,29 @@ def pixel_params(df: DataFrame, value: str = "value") -> DataFrame:
         F.filter(last, lambda e: ~e["key"].isin("user_agent", "receive_timestamp")),
         lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")),
     )
-    only_eq = F.exists(entries, lambda e: e["only_eq"])
-    bad_escape = F.exists(entries, lambda e: e["raw"].isNotNull() & e["value"].isNull())
     reason = first_reason(
-        (only_eq, "query has a token made only of '='"),
-        (bad_escape, "query has a value with a bad percent escape"),
+        (F.exists(entries, lambda e: e["only_eq"]), "query has a token made only of '='"),
+        (F.exists(entries, lambda e: e["raw"].isNotNull() & e["value"].isNull()), "query has a value with a bad percent escape"),
     )
-    out = _add_reason(staged, F.when(ok, reason))
-    out = out.withColumn("_params", F.when(F.col(REJECT).isNull(), F.map_from_entries(F.concat(kept, envelope))))
+    return {
+        "decoded": decoded,
+        "reason": F.when(ok, reason),
+        "params": F.when(F.col(REJECT).isNull(), F.map_from_entries(F.concat(kept, envelope))),
+    }
+
+
+def pixel_params(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_params``: the decoded parameter map of each usable message.
+
+    A repeated key keeps its last token, even a null one; ``user_agent``
+    and ``receive_timestamp`` are then set from the envelope. A token of
+    only '=' signs or a bad escape in any value rejects the message."""
+    e = memo(("pixel_params",), _params_exprs)
+    req = pixel_requests(df, value)
+    # the decoded tokens become a plain column before the lambdas read
+    # them, so splitting and decoding run once per message
+    staged = pin(req.withColumn("_entries", e["decoded"]), ["_entries"])
+    out = _add_reason(staged, e["reason"]).withColumn("_params", e["params"])
     return pin(out.drop("_entries"), [REJECT, "_params"])
 
 
@@ -228,53 +243,43 @@ def param(name: str) -> Column:
     return F.col("_params").getItem(name)
 
 
+def _hosts_exprs() -> dict[str, Column]:
+    labels = F.col("_labels")
+    n = F.size(labels)
+    first = F.get(labels, 0)
+    two = labels.isNotNull() & (n >= 2)
+    return {
+        "host": param("host"),
+        "labels": split_keep_leading(param("host"), "."),
+        "host_extension": F.when(two, capitalize_first(F.element_at(labels, -1))),
+        "platform": F.when(two, F.when(first == "www", "Web").when(first == "m", "Mobile").otherwise("Other")),
+    }
+
+
 def pixel_hosts(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_host``, ``_labels``, ``platform`` and ``host_extension``.
 
     With two or more host labels, the extension is the last label
     capitalised and the platform is Web for ``www``, Mobile for ``m``,
     Other otherwise; fewer labels leave both null."""
+    e = memo(("pixel_hosts",), _hosts_exprs)
     p = pixel_params(df, value)
-    host = param("host")
-    labels = split_keep_leading(host, ".")
-    p = p.withColumn("_host", host).withColumn("_labels", labels)
-    n = F.size(F.col("_labels"))
-    first = F.get(F.col("_labels"), 0)
-    two = F.col("_labels").isNotNull() & (n >= 2)
-    return p.withColumn(
-        "host_extension", F.when(two, capitalize_first(F.element_at(F.col("_labels"), -1)))
-    ).withColumn(
-        "platform",
-        F.when(two, F.when(first == "www", "Web").when(first == "m", "Mobile").otherwise("Other")),
-    )
+    p = p.select("*", e["host"].alias("_host"), e["labels"].alias("_labels"))
+    return p.select("*", e["host_extension"].alias("host_extension"), e["platform"].alias("platform"))
 
 
 def _route_case(template: Column, routes: Mapping[str, tuple[str, str | None]], part: int) -> Column:
     expr = None
     for name, target in routes.items():
         v = target[part]
-        if v is None:
-            v_col = F.lit(None).cast("string")
-        else:
-            v_col = F.lit(v)
+        v_col = F.lit(None).cast("string") if v is None else F.lit(v)
         expr = F.when(template == name, v_col) if expr is None else expr.when(template == name, v_col)
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def pixel_classify(
-    df: DataFrame,
-    subdomains: Iterable[str] = DEFAULT_SUBDOMAINS,
-    routes: Mapping[str, tuple[str, str | None]] = DEFAULT_ROUTES,
-    value: str = "value",
-) -> DataFrame:
-    """Add ``page_type``, ``basket_step`` and ``_template``; reject hosts
-    outside ``subdomains`` (or with one label) and unknown templates."""
-    h = pixel_hosts(df, value)
-    template = form_decode(F.lower(param("env_template")))
-    h = h.withColumn("_template", template)
-    known = F.col("_template").isin(list(routes))
-    page_type = F.when(known, _route_case(F.col("_template"), routes, 0))
-    step = F.when(known, _route_case(F.col("_template"), routes, 1))
+def _classify_exprs(subdomains: tuple[str, ...], routes: tuple[tuple[str, tuple[str, str | None]], ...]) -> dict[str, Column]:
+    table = dict(routes)
+    known = F.col("_template").isin(list(table))
     labels = F.col("_labels")
     gate = labels.isNotNull() & (F.size(labels) >= 2) & F.get(labels, 0).isin(list(subdomains))
     reason = first_reason(
@@ -284,22 +289,32 @@ def pixel_classify(
         (F.col("_template").isNull(), "env_template has a bad percent escape"),
         (~known, "unknown env_template"),
     )
-    h = _add_reason(h, F.when(F.col(REJECT).isNull(), reason))
     ok = F.col(REJECT).isNull()
-    h = h.withColumn("page_type", F.when(ok, page_type)).withColumn("basket_step", F.when(ok, step))
-    return pin(h, [REJECT, "page_type", "basket_step", "_template", "platform", "host_extension"])
+    return {
+        "template": form_decode(F.lower(param("env_template"))),
+        "reason": F.when(F.col(REJECT).isNull(), reason),
+        "page_type": F.when(ok, F.when(known, _route_case(F.col("_template"), table, 0))),
+        "basket_step": F.when(ok, F.when(known, _route_case(F.col("_template"), table, 1))),
+    }
 
 
-def pixel_events(
+def pixel_classify(
     df: DataFrame,
     subdomains: Iterable[str] = DEFAULT_SUBDOMAINS,
     routes: Mapping[str, tuple[str, str | None]] = DEFAULT_ROUTES,
     value: str = "value",
 ) -> DataFrame:
-    """One wide typed event per message; rejected messages keep nulls and
-    a reason. Extended route tables may mark a step ``serp`` for
-    search-engine result pages, which sets ``is_serp`` and clears the step."""
-    c = pixel_classify(df, subdomains, routes, value)
+    """Add ``page_type``, ``basket_step`` and ``_template``; reject hosts
+    outside ``subdomains`` (or with one label) and unknown templates."""
+    subs, table = tuple(subdomains), tuple(routes.items())
+    e = memo(("pixel_classify", subs, table), lambda: _classify_exprs(subs, table))
+    h = pixel_hosts(df, value).withColumn("_template", e["template"])
+    h = _add_reason(h, e["reason"])
+    h = h.select("*", e["page_type"].alias("page_type"), e["basket_step"].alias("basket_step"))
+    return pin(h, [REJECT, "page_type", "basket_step", "_template", "platform", "host_extension"])
+
+
+def _events_exprs() -> dict:
     pt = F.col("page_type")
     step = F.col("basket_step")
     basket = pt == "BasketPage"
@@ -309,7 +324,6 @@ def pixel_events(
         (basket & count.isNull(), "basket step without a 32-bit integer order_products_number"),
         (basket & (step != "FirstStep") & param("order_product_id").isNull(), "basket step without order_product_id"),
     )
-    c = _add_reason(c, F.when(F.col(REJECT).isNull(), checks))
     ok = F.col(REJECT).isNull()
     ids = param("order_product_id")
     serp = step == "serp"
@@ -336,9 +350,23 @@ def pixel_events(
         "is_landing": F.when(pt == "ProductListPage", F.lit(False)),
         "is_serp": F.when(pt == "SearchResultPage", F.coalesce(serp, F.lit(False))),
     }
-    keep = [x for x in df.columns] + ["_referer", "_params", "_template"]
-    out = c.select(*keep, REJECT, *[F.when(ok, e).alias(n) for n, e in cols.items()])
-    return pin(out, [REJECT, *cols])
+    return {"checks": F.when(F.col(REJECT).isNull(), checks), "cols": [F.when(ok, c).alias(n) for n, c in cols.items()], "names": list(cols)}
+
+
+def pixel_events(
+    df: DataFrame,
+    subdomains: Iterable[str] = DEFAULT_SUBDOMAINS,
+    routes: Mapping[str, tuple[str, str | None]] = DEFAULT_ROUTES,
+    value: str = "value",
+) -> DataFrame:
+    """One wide typed event per message; rejected messages keep nulls and
+    a reason. Extended route tables may mark a step ``serp`` for
+    search-engine result pages, which sets ``is_serp`` and clears the step."""
+    e = memo(("pixel_events",), _events_exprs)
+    c = _add_reason(pixel_classify(df, subdomains, routes, value), e["checks"])
+    keep = [*df.columns, "_referer", "_params", "_template"]
+    out = c.select(*keep, REJECT, *e["cols"])
+    return pin(out, [REJECT, *e["names"]])
 
 
 def _table_columns() -> dict[str, Column]:
@@ -370,6 +398,21 @@ def _table_columns() -> dict[str, Column]:
 TABLE_COLUMNS = list(dict.fromkeys(c for t in PIXEL_TABLES.values() for c in t.columns))
 
 
+def _route_exprs() -> dict:
+    tcols = _table_columns()
+    route = F.when(F.col(REJECT).isNull(), F.coalesce(*[F.when(F.col("page_type") == k, F.lit(v)) for k, v in PAGE_TABLES.items()]))
+    refusal = None
+    for name, spec in PIXEL_TABLES.items():
+        cond = F.col("_table") == name
+        refusal = F.when(cond, spec.refusal()) if refusal is None else refusal.when(cond, spec.refusal())
+    return {
+        "table": route.alias("_table"),
+        "cols": [tcols[c].alias(c) for c in TABLE_COLUMNS],
+        "refusal": refusal,
+        "route": F.when(F.col(REJECT).isNull(), F.col("_table")).otherwise(F.lit("rejects")),
+    }
+
+
 def route_pixel(
     df: DataFrame,
     subdomains: Iterable[str] = DEFAULT_SUBDOMAINS,
@@ -379,24 +422,13 @@ def route_pixel(
     five table names or ``rejects``, and ``reject_reason`` is set exactly
     for rejects. All table columns are added, typed; each table reads
     its own subset."""
+    e = memo(("route_pixel",), _route_exprs)
     ev = pixel_events(df, subdomains, DEFAULT_ROUTES, value)
-    tcols = _table_columns()
-    route = F.when(F.col(REJECT).isNull(), F.coalesce(*[F.when(F.col("page_type") == k, F.lit(v)) for k, v in PAGE_TABLES.items()]))
     # Upper-case table columns replace the event columns: names are
     # compared case-insensitively, so the two sets cannot coexist.
-    staged = ev.select(
-        *df.columns,
-        REJECT,
-        "page_type",
-        route.alias("_table"),
-        *[tcols[c].alias(c) for c in TABLE_COLUMNS],
-    )
-    refusal = None
-    for name, spec in PIXEL_TABLES.items():
-        cond = F.col("_table") == name
-        refusal = F.when(cond, spec.refusal()) if refusal is None else refusal.when(cond, spec.refusal())
-    staged = _add_reason(staged, refusal)
-    out = staged.withColumn("route", F.when(F.col(REJECT).isNull(), F.col("_table")).otherwise(F.lit("rejects")))
+    staged = ev.select(*df.columns, REJECT, "page_type", e["table"], *e["cols"])
+    staged = _add_reason(staged, e["refusal"])
+    out = staged.withColumn("route", e["route"])
     return pin(out.drop("_table"), ["route", REJECT, *TABLE_COLUMNS])
 
 

@@ -29,6 +29,7 @@ from ..operators import shipments as sh
 from ..operators import tracking as tr
 from ..operators.quality import REJECT
 from ..operators.windows import sliding_windows, tumbling_windows
+from ..sources.feeds import spread
 from .sinks import publish_batch, write_batch
 
 DRAIN = {"availableNow": True}
@@ -43,6 +44,12 @@ def _persisted(batch: DataFrame) -> DataFrame:
     return batch.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """Parse a micro-batch on every core even when it came from a few small
+    files; large batches already have enough partitions."""
+    return spread(batch)
+
+
 # --- pixel ----------------------------------------------------------------------
 
 
@@ -52,7 +59,7 @@ def pixel_job(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None
     windowed = tumbling_windows(stream, size="10 seconds")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = _persisted(px.route_pixel(batch))
+        routed = _persisted(px.route_pixel(_spread(batch)))
         for name in px.PIXEL_TABLES:
             write_batch(px.pixel_table(routed, name), out, name, batch_id)
         write_batch(px.pixel_rejects(routed), out, "rejects", batch_id)
@@ -83,7 +90,7 @@ def shipment_job(
     windowed = tumbling_windows(stream, size="2 minutes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = _persisted(sh.parse_bookings(batch, namespace, zone))
+        docs = _persisted(sh.parse_bookings(_spread(batch), namespace, zone))
         for name, fn in (
             ("orders", sh.shipment_orders),
             ("shipments", sh.shipment_shipments),
@@ -122,6 +129,7 @@ def tracking_stream_job(stream: DataFrame, out: str, checkpoint: str, trigger: d
     windowed = stream
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = _spread(batch)
         bookings = _persisted(tr.tracking_bookings(batch))
         write_batch(tr.tracking_history(bookings), out, "tracking", batch_id, scope="stream")
         write_batch(tr.tracking_rejects(batch), out, "rejects", batch_id, scope="stream")
@@ -167,7 +175,7 @@ def navigation_job(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
     windowed = tumbling_windows(stream, size="10 seconds")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ev = _persisted(nv.navigation_events(batch))
+        ev = _persisted(nv.navigation_events(_spread(batch)))
         write_batch(ev.filter(F.col(REJECT).isNull()).select(*nv.NAVIGATION.columns), out, "navigation", batch_id)
         write_batch(ev.filter(F.col(REJECT).isNotNull()).select("msg_id", "publish_time", "value", REJECT), out, "rejects", batch_id)
         ev.unpersist()
