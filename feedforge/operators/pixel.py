@@ -471,8 +471,8 @@ def pixel_landing_pages(df: DataFrame, value: str = "value") -> DataFrame:
     ``pplp`` is a product list, ``ppdp`` a product detail, else Unknown."""
     p = pixel_params(df, value).filter(F.col(REJECT).isNull())
     ref = form_decode(F.lower(F.col("_referer")))
-    # text after the first http:// or https:// up to the next one
-    text = F.regexp_extract(ref, "(?s)https?://(.*?)(?:https?://|\\z)", 1)
+    # all text after the first http:// or https://
+    text = F.regexp_extract(ref, "(?s)https?://(.*)", 1)
     segments = split_keep_leading(text, "/")
     has = ref.rlike("https?://") & (text != "") & (F.size(segments) >= 2)
     seg = F.get(segments, 1)

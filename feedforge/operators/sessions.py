@@ -63,3 +63,30 @@ def sessionize(
     return joined.withColumn("_start", start).withColumn(
         "session_index", (F.col("_before") + F.sum("_start").over(w_run)).cast("bigint")
     ).drop("_us", "_bucket", "_interior_start", "_first_start", "_before", "_start")
+
+
+def previous_in_key(
+    df: DataFrame,
+    key: str,
+    time: str,
+    order: list[str],
+    value: str,
+    out: str,
+    bucket_seconds: int = 86400,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same key, rows
+    ordered by ``time`` then ``order`` (null for a key's first row).
+
+    Like :func:`sessionize`, it orders rows only within ``(key, time
+    bucket)`` windows; the last row of each bucket, from a one-row-per-
+    bucket summary, feeds the first row of the next non-empty bucket, so a
+    key holding many rows is spread over its buckets."""
+    cols = [time, *order]
+    ev = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_seconds * 1_000_000)))
+    w_in = Window.partitionBy(key, "_bucket").orderBy(*cols)
+    summary = ev.groupBy(key, "_bucket").agg(F.max(F.struct(*cols, F.col(value).alias("_v"))).alias("_last"))
+    w_key = Window.partitionBy(key).orderBy("_bucket")
+    summary = summary.select(key, "_bucket", F.lag("_last").over(w_key)["_v"].alias("_carry"))
+    joined = ev.join(summary, [key, "_bucket"])
+    prev = F.when(F.row_number().over(w_in) == 1, F.col("_carry")).otherwise(F.lag(value).over(w_in))
+    return joined.withColumn(out, prev).drop("_bucket", "_carry")

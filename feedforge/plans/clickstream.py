@@ -54,20 +54,29 @@ def pixel_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.select("msg_id", "publish_time", *px.EVENT_COLUMNS)
 
 
-def _table(name: str):
-    def query(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return px.pixel_table(routed_hits(spark, tables_dir), name)
+def pixel_add_to_cart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add-to-cart table: one row per accepted add-to-cart hit."""
+    return px.pixel_table(routed_hits(spark, tables_dir), "add_to_cart")
 
-    query.__name__ = f"pixel_{name}"
-    query.__doc__ = f"Rows of the {name} clickstream table."
-    return query
 
+def pixel_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basket table: one row per accepted hit of the four checkout steps."""
+    return px.pixel_table(routed_hits(spark, tables_dir), "basket")
 
-pixel_add_to_cart = _table("add_to_cart")
-pixel_basket = _table("basket")
-pixel_product_details = _table("product_details")
-pixel_product_list = _table("product_list")
-pixel_search = _table("search")
+
+def pixel_product_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-details table: one row per accepted product page view."""
+    return px.pixel_table(routed_hits(spark, tables_dir), "product_details")
+
+
+def pixel_product_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-list table: one row per accepted category listing view."""
+    return px.pixel_table(routed_hits(spark, tables_dir), "product_list")
+
+
+def pixel_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search table: one row per accepted internal search results view."""
+    return px.pixel_table(routed_hits(spark, tables_dir), "search")
 
 
 def pixel_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.text import strip_spaces
 from ..functions.times import tracking_instant
 from ..operators import tracking as tr
 from ..operators.quality import REJECT
+from ..operators.sessions import previous_in_key
 from ..operators.windows import sliding_windows
 from ..sources.feeds import TRACKING_FILES_SCHEMA, read_messages, read_table
 
@@ -125,9 +125,9 @@ def tracking_latest_status(spark: SparkSession, tables_dir: str, zone: str = "Eu
 def tracking_status_transitions(spark: SparkSession, tables_dir: str, zone: str = "Europe/Paris") -> DataFrame:
     """Counts of consecutive status pairs in each parcel's timed history."""
     ev = tracking_events(spark, tables_dir, zone).filter(F.col("consignmentNumber").isNotNull() & F.col("occurred").isNotNull())
-    w = Window.partitionBy("consignmentNumber").orderBy("occurred", "trackingCode", "status", "bookingId", "trackingStatus", "trackingStatusOccurred", "trackingFurtherDetails")
-    pairs = ev.select("consignmentNumber", F.col("status").alias("to_status"), F.lag("status").over(w).alias("from_status"), F.row_number().over(w).alias("_n"))
-    pairs = pairs.filter(F.col("_n") > 1)
+    order = ["trackingCode", "status", "bookingId", "trackingStatus", "trackingStatusOccurred", "trackingFurtherDetails"]
+    pairs = previous_in_key(ev, "consignmentNumber", "occurred", order, "status", "from_status")
+    pairs = pairs.filter(F.col("from_status").isNotNull()).withColumnRenamed("status", "to_status")
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("consignmentNumber").alias("consignments")
     )
@@ -219,3 +219,13 @@ WITH b AS (SELECT msg_id, publish_time, (epoch_us(publish_time) // 30000000) * 3
 SELECT msg_id, publish_time, to_timestamp(s + o) AS window_start, to_timestamp(s + o + 60) AS window_end
 FROM b, (VALUES (-30), (0)) AS shifts(o)
 """
+
+
+def delivery_lead_time_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of lead hours per carrier and
+    service (rank error 1/accuracy); the group counts are exact."""
+    lead = delivery_lead_time(spark, tables_dir)
+    g = lead.groupBy("carrier_name", "service").agg(
+        F.count(F.lit(1)).alias("parcels"), F.percentile_approx("lead_hours", [0.5, 0.9], accuracy).alias("_q")
+    )
+    return g.select("carrier_name", "service", "parcels", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
