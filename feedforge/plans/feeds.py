@@ -41,3 +41,38 @@ DUPLICATE_MESSAGE_REPORT_SQL = " UNION ALL ".join(
 FROM {name} GROUP BY msg_id HAVING count(*) > 1"""
     for name in MESSAGE_FEEDS
 )
+
+
+def feed_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per feed, UTC publish day and reason, with the
+    share of that feed's messages on that day; copies of a message count
+    once. A rising share flags a broken producer or a format change."""
+    from ..functions.times import utc_date
+    from ..operators import navigation as nv
+    from ..operators import pixel as px
+    from ..operators import shipments as sh
+    from ..operators import tracking as tr
+    from ..operators.quality import REJECT
+    from ..sources.feeds import read_messages
+
+    def feed(name: str) -> DataFrame:
+        return read_messages(spark, tables_dir, name)
+
+    # parse first, then drop copies on the narrow (id, time, reason) rows:
+    # copies parse alike, and only small rows are shuffled
+    parsed = {
+        "pixel_hits": px.route_pixel(feed("pixel_hits")),
+        "shipment_feed": sh.parse_bookings(feed("shipment_feed")),
+        "tracking_feed": tr.tracking_records(feed("tracking_feed")),
+        "nav_feed": nv.navigation_events(feed("nav_feed")),
+    }
+    parts = {k: v.select("msg_id", "publish_time", REJECT).dropDuplicates(["msg_id"]) for k, v in parsed.items()}
+    tagged = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("source"), utc_date(F.col("publish_time")).alias("day"), REJECT) for name, df in parts.items()],
+    )
+    totals = tagged.groupBy("source", "day").agg(F.count(F.lit(1)).alias("messages"))
+    rejects = tagged.filter(F.col(REJECT).isNotNull()).groupBy("source", "day", REJECT).agg(F.count(F.lit(1)).alias("rejected"))
+    return rejects.join(totals, ["source", "day"]).select(
+        "source", "day", F.col(REJECT).alias("reason"), "rejected", (F.col("rejected") / F.col("messages")).alias("share")
+    )
