@@ -44,6 +44,16 @@ def _persisted(batch: DataFrame) -> DataFrame:
     return batch.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+ROWS_PER_FILE = 1_000_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """Write about ``ROWS_PER_FILE`` rows per file: a small micro-batch
+    becomes one file per table instead of one per partition."""
+    files = max(1, -(-rows // ROWS_PER_FILE))
+    return df.coalesce(files) if files < df.rdd.getNumPartitions() else df
+
+
 def _spread(batch: DataFrame) -> DataFrame:
     """Parse a micro-batch on every core even when it came from a few small
     files; large batches already have enough partitions."""
@@ -60,11 +70,12 @@ def pixel_job(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = _persisted(px.route_pixel(_spread(batch)))
+        rows = routed.count()
         for name in px.PIXEL_TABLES:
-            write_batch(px.pixel_table(routed, name), out, name, batch_id)
-        write_batch(px.pixel_rejects(routed), out, "rejects", batch_id)
+            write_batch(_sized(px.pixel_table(routed, name), rows), out, name, batch_id)
+        write_batch(_sized(px.pixel_rejects(routed), rows), out, "rejects", batch_id)
         log = routed.select("msg_id", "publish_time", "window_start", "window_end", "route", REJECT)
-        write_batch(log, out, "routes", batch_id)
+        write_batch(_sized(log, rows), out, "routes", batch_id)
         routed.unpersist()
 
     return _start(windowed, handle, checkpoint, trigger, "pixel_job")
@@ -91,6 +102,7 @@ def shipment_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = _persisted(sh.parse_bookings(_spread(batch), namespace, zone))
+        rows = docs.count()
         for name, fn in (
             ("orders", sh.shipment_orders),
             ("shipments", sh.shipment_shipments),
@@ -98,15 +110,15 @@ def shipment_job(
             ("details", sh.shipment_details),
         ):
             spec = sh.BOOKING_TABLES[name]
-            rows = fn(docs).filter(F.col(REJECT).isNull()).select(*[F.col(f.name).cast(f.type) for f in spec.fields])
-            write_batch(rows, out, name, batch_id)
-        write_batch(sh.shipment_rejects(docs), out, "rejects", batch_id)
-        publish_batch(sh.shipment_json(docs), out, "bookings_topic", batch_id)
+            table_rows = fn(docs).filter(F.col(REJECT).isNull()).select(*[F.col(f.name).cast(f.type) for f in spec.fields])
+            write_batch(_sized(table_rows, rows), out, name, batch_id)
+        write_batch(_sized(sh.shipment_rejects(docs), rows), out, "rejects", batch_id)
+        publish_batch(_sized(sh.shipment_json(docs), rows), out, "bookings_topic", batch_id)
         counts = sh.booking_row_counts(docs).select(
             "msg_id", "publish_time", "window_start", "window_end", "status",
             "order_rows", "shipment_rows", "label_rows", "detail_rows", "refused_rows", "units",
         )
-        write_batch(counts, out, "bookings_log", batch_id)
+        write_batch(_sized(counts, rows), out, "bookings_log", batch_id)
         if manifests:
             flagged = mf.manifest_flags(batch, zone)
             events = flagged.filter("is_manifest")
@@ -131,8 +143,9 @@ def tracking_stream_job(stream: DataFrame, out: str, checkpoint: str, trigger: d
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = _spread(batch)
         bookings = _persisted(tr.tracking_bookings(batch))
-        write_batch(tr.tracking_history(bookings), out, "tracking", batch_id, scope="stream")
-        write_batch(tr.tracking_rejects(batch), out, "rejects", batch_id, scope="stream")
+        rows = bookings.count()
+        write_batch(_sized(tr.tracking_history(bookings), rows), out, "tracking", batch_id, scope="stream")
+        write_batch(_sized(tr.tracking_rejects(batch), rows), out, "rejects", batch_id, scope="stream")
         if sliding:
             write_batch(sliding_windows(batch.select("msg_id", "publish_time")), out, "windows_log", batch_id)
         bookings.unpersist()
@@ -176,8 +189,9 @@ def navigation_job(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ev = _persisted(nv.navigation_events(_spread(batch)))
-        write_batch(ev.filter(F.col(REJECT).isNull()).select(*nv.NAVIGATION.columns), out, "navigation", batch_id)
-        write_batch(ev.filter(F.col(REJECT).isNotNull()).select("msg_id", "publish_time", "value", REJECT), out, "rejects", batch_id)
+        rows = ev.count()
+        write_batch(_sized(ev.filter(F.col(REJECT).isNull()).select(*nv.NAVIGATION.columns), rows), out, "navigation", batch_id)
+        write_batch(_sized(ev.filter(F.col(REJECT).isNotNull()).select("msg_id", "publish_time", "value", REJECT), rows), out, "rejects", batch_id)
         ev.unpersist()
 
     return _start(windowed, handle, checkpoint, trigger, "navigation_job")
