@@ -99,15 +99,14 @@ def tracking_events(spark: SparkSession, tables_dir: str, zone: str = "Europe/Pa
 
 def latest_status(events: DataFrame) -> DataFrame:
     """Latest timed event per consignment (greatest time, then code, then
-    status) and the consignment's distinct event count."""
+    status) and the consignment's distinct event count, in one
+    aggregation over the events."""
     ev = events.filter(F.col("consignmentNumber").isNotNull())
-    counts = ev.groupBy(F.col("consignmentNumber").alias("consignment")).agg(F.count(F.lit(1)).alias("events"))
-    timed = ev.filter(F.col("occurred").isNotNull())
-    best = timed.groupBy(F.col("consignmentNumber").alias("consignment")).agg(
-        F.max(F.struct("occurred", "trackingCode", "status", "bookingId")).alias("_m")
+    timed = F.when(F.col("occurred").isNotNull(), F.struct("occurred", "trackingCode", "status", "bookingId"))
+    g = ev.groupBy(F.col("consignmentNumber").alias("consignment")).agg(
+        F.count(F.lit(1)).alias("events"), F.max(timed).alias("_m")
     )
-    out = best.join(counts, "consignment")
-    return out.select(
+    return g.filter(F.col("_m").isNotNull()).select(
         "consignment",
         F.col("_m.bookingId").alias("booking_id"),
         F.col("_m.status").alias("status"),
