@@ -175,7 +175,8 @@ def breadcrumb_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = r.select("msg_id", "USER_ID", *cats).dropDuplicates(["msg_id"])
     arr = F.array(*[F.col(c) for c in cats])
     # number of leading non-null levels
-    depth = F.coalesce(F.array_position(F.transform(arr, lambda x: x.isNull()), True) - 1, F.lit(6))
+    first_null = F.array_position(F.transform(arr, lambda x: x.isNull()), True)
+    depth = F.when(first_null == 0, F.lit(6)).otherwise(first_null - 1)
     nodes = rows.select(
         "USER_ID", F.explode(F.sequence(F.lit(1), F.greatest(depth, F.lit(1)))).alias("level"), arr.alias("_a"), depth.alias("_d")
     ).filter(F.col("level") <= F.col("_d"))
@@ -207,8 +208,12 @@ def co_viewed_pairs(spark: SparkSession, tables_dir: str, min_sessions: int = 2,
     )
     left = rep.filter(F.col("_blk") == F.col("_b1")).select(*sess, "_b1", "_b2", F.col("p").alias("a"))
     right = rep.filter(F.col("_blk") == F.col("_b2")).select(*sess, "_b1", "_b2", F.col("p").alias("b"))
-    pairs = left.join(right, [*sess, "_b1", "_b2"]).filter(F.col("a") < F.col("b"))
-    counted = pairs.groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b")).agg(F.count(F.lit(1)).alias("sessions"))
+    # within one block each pair shows up in both orders, across two blocks once
+    joined = left.join(right, [*sess, "_b1", "_b2"])
+    pairs = joined.filter((F.col("_b1") != F.col("_b2")) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b")
+    )
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
     return counted.filter(F.col("sessions") >= min_sessions)
 
 
