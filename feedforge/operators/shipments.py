@@ -300,14 +300,126 @@ def shipment_json(docs: DataFrame, timestamp: Column | None = None) -> DataFrame
 
 def shipment_rejects(docs: DataFrame, value: str = "value") -> DataFrame:
     """Rejected messages (``target`` null) plus every refused table row
-    (``target`` names its table), each with the raw payload."""
-    keep = ["msg_id", "publish_time", value]
-    msgs = docs.filter(F.col("status") == "rejected").select(*keep, F.lit(None).cast("string").alias("target"), REJECT)
-    parts = [msgs]
-    for name, fn in (("orders", shipment_orders), ("shipments", shipment_shipments), ("labels", shipment_labels), ("details", shipment_details)):
-        rows = fn(docs, keep).filter(F.col(REJECT).isNotNull())
-        parts.append(rows.select(*keep, F.lit(name).alias("target"), REJECT))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed(value, "value") if value != "value" else out
+    (``target`` names its table), each with the raw payload, from one
+    pass over the parse."""
+    facts = booking_facts(docs.withColumnRenamed(value, "value") if value != "value" else docs)
+    target = F.when(F.col("kind") == "order", "orders").when(F.col("kind") == "shipment", "shipments").when(
+        F.col("kind") == "label", "labels"
+    ).when(F.col("kind") == "detail", "details")
+    return facts.filter(F.col("reason").isNotNull()).select(
+        "msg_id", "publish_time", "value", target.alias("target"), F.col("reason").alias(REJECT)
+    )
+
+
+FACT_FIELDS = [
+    ("kind", "string"), ("reason", "string"), ("order_ref", "string"), ("shipment_ref", "string"),
+    ("type", "string"), ("consignment", "string"), ("ean", "string"),
+    ("line", "bigint"), ("package", "bigint"), ("quantity", "bigint"),
+]
+
+
+def _fact(kind: str, reason: Column, **values: Column) -> Column:
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        reason.cast("string").alias("reason"),
+        *[values.get(n, F.lit(None)).cast(t).alias(n) for n, t in FACT_FIELDS[2:]],
+    )
+
+
+def _first_null(table_name: str, cols: list[tuple[str, Column]]) -> Column:
+    return F.coalesce(*[F.when(c.isNull(), F.lit(f"{table_name}: REQUIRED column {n} is null")) for n, c in cols])
+
+
+def booking_facts(docs: DataFrame) -> DataFrame:
+    """Every row the four tables would get from each booked document, and
+    one row per rejected message, from a single pass over the parse.
+
+    ``kind`` is 'order', 'shipment', 'label', 'detail' or 'message';
+    ``reason`` is set for refused rows and rejected messages; ``idx`` is
+    the row's place in its message. Document-level values (carrier,
+    service, date and whether the order row is written) are copied onto
+    every row, so analytics need no join back to the document."""
+    doc = F.col("_doc")
+    r = doc["Response"]
+    sbs = _booked_list(doc)
+    order = _fact(
+        "order",
+        _first_null("orders", [("OrderId", r["OrderId"]), ("CustomerId", r["CustomerId"]), ("CarrierName", r["CarrierName"]),
+                               ("CarrierServiceName", r["CarrierServiceName"]), ("Date", F.col("date"))]),
+        order_ref=r["OrderId"],
+    )
+
+    def ship(sb: Column) -> Column:
+        s = sb["Shipment"]
+        return _fact(
+            "shipment",
+            _first_null("shipments", [("OrderIdRef", r["OrderId"]), ("ShipmentId", s["ShipmentId"]), ("Type", s["_type"]),
+                                      ("CarrierConsignmentNumber", s["CarrierConsignmentNumber"])]),
+            order_ref=r["OrderId"], shipment_ref=s["ShipmentId"], type=s["_type"], consignment=s["CarrierConsignmentNumber"],
+        )
+
+    def label(sb: Column, lab: Column) -> Column:
+        sid = sb["Shipment"]["ShipmentId"]
+        return _fact("label", _first_null("labels", [("ShipmentIdRef", sid), ("Type", lab["_type"])]), shipment_ref=sid, type=lab["_type"])
+
+    def detail(sb: Column, d: Column) -> Column:
+        sid = sb["Shipment"]["ShipmentId"]
+        line, pkg, qty = (int32_or_null(d[c], trim=True) for c in ("LineNumber", "PackageNumber", "ItemQuantity"))
+        return _fact(
+            "detail",
+            _first_null("details", [("ShipmentIdRef", sid), ("LineNumber", line), ("PackageNumber", pkg), ("EAN", d["EAN"]), ("Quantity", qty)]),
+            shipment_ref=sid, ean=d["EAN"], line=line, package=pkg, quantity=qty,
+        )
+
+    booked = F.concat(
+        F.array(order),
+        F.transform(sbs, ship),
+        F.flatten(F.transform(sbs, lambda sb: F.transform(_labels(sb), lambda lab: label(sb, lab)))),
+        F.flatten(F.transform(sbs, lambda sb: F.transform(_details(sb), lambda d: detail(sb, d)))),
+    )
+    rejected = F.array(_fact("message", F.col(REJECT)))
+    facts = F.when(F.col("status") == "booked", booked).otherwise(rejected)
+    order_ok = (F.col("status") == "booked") & _first_null(
+        "orders", [("OrderId", r["OrderId"]), ("CustomerId", r["CustomerId"]), ("CarrierName", r["CarrierName"]),
+                   ("CarrierServiceName", r["CarrierServiceName"]), ("Date", F.col("date"))]
+    ).isNull()
+    keep = [c for c in ("msg_id", "publish_time", "value") if c in docs.columns]
+    out = docs.select(
+        *keep,
+        r["OrderId"].alias("doc_order"),
+        r["CarrierName"].alias("carrier"),
+        r["CarrierServiceName"].alias("service"),
+        F.col("date").alias("date"),
+        order_ok.alias("order_ok"),
+        F.posexplode(facts).alias("idx", "_f"),
+    )
+    doc_cols = ["doc_order", "carrier", "service", "date", "order_ok", "idx"]
+    return out.select(*keep, *doc_cols, *[F.col("_f")[n].alias(n) for n, _ in FACT_FIELDS])
+
+
+TABLE_OF_KIND = {"order": "orders", "shipment": "shipments", "label": "labels", "detail": "details"}
+
+
+def booking_orphans(f: DataFrame) -> DataFrame:
+    """Child rows of written ``booking_facts`` whose parent key no written
+    parent row has, in one aggregation: each row names the key it provides
+    (orders give order ids, shipments give shipment ids) and the key it
+    needs, in separate key spaces."""
+    kind = F.col("kind")
+    links = F.when(kind == "order", F.array(F.struct(F.lit("order").alias("ns"), F.col("order_ref").alias("key"), F.lit("parent").alias("role")))).when(
+        kind == "shipment",
+        F.array(
+            F.struct(F.lit("order").alias("ns"), F.col("order_ref").alias("key"), F.lit("shipments").alias("role")),
+            F.struct(F.lit("shipment").alias("ns"), F.col("shipment_ref").alias("key"), F.lit("parent").alias("role")),
+        ),
+    ).otherwise(F.array(F.struct(F.lit("shipment").alias("ns"), F.col("shipment_ref").alias("key"), F.when(kind == "label", "labels").otherwise("details").alias("role"))))
+    e = f.select(F.inline(links))
+    g = e.groupBy("ns", "key").agg(
+        F.max((F.col("role") == "parent").cast("int")).alias("_parent"),
+        *[F.count(F.when(F.col("role") == t, 1)).alias(t) for t in ("shipments", "labels", "details")],
+    ).filter(F.col("_parent") == 0)
+    rows = g.select(
+        "key",
+        F.inline(F.array(*[F.struct(F.lit(t).alias("child_table"), F.col(t).alias("child_rows")) for t in ("shipments", "labels", "details")])),
+    )
+    return rows.filter(F.col("child_rows") > 0).select("child_table", F.col("key").alias("parent_key"), "child_rows")

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.times import millis_instant, utc_date
 from ..operators import manifests as mf
 from ..operators import shipments as sh
 from ..operators.quality import REJECT
 from ..operators.windows import tumbling_windows
+from ..session import ensure_checkpoint_dir
 from ..sources.feeds import read_messages
 
 FEED = "shipment_feed"
@@ -99,68 +101,53 @@ def manifest_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- analytics over the written booking tables --------------------------------
 
 
-def unique_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Booked documents, once per message id (copies are identical)."""
-    return parsed_bookings(spark, tables_dir).filter(F.col("status") == "booked").dropDuplicates(["msg_id"])
+def written_facts(spark: SparkSession, tables_dir: str, once: bool = True) -> DataFrame:
+    """Written rows of the four booking tables as typed facts, from one
+    parse; with ``once`` each message counts once (copies are identical,
+    so a fact is identified by message id and place)."""
+    f = sh.booking_facts(parsed_bookings(spark, tables_dir)).filter((F.col("kind") != "message") & F.col("reason").isNull())
+    f = f.drop("value")
+    return f.dropDuplicates(["msg_id", "idx"]) if once else f
 
 
 def carrier_daily_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings, orders, shipments, parcels and units per day, carrier and
-    service; messages whose order row is refused take no part."""
-    docs = unique_bookings(spark, tables_dir)
-    orders = sh.shipment_orders(docs, ["msg_id"]).filter(F.col(REJECT).isNull())
-    ships = sh.shipment_shipments(docs, ["msg_id"]).filter(F.col(REJECT).isNull()).select("msg_id", "CarrierConsignmentNumber")
-    details = sh.shipment_details(docs, ["msg_id"]).filter(F.col(REJECT).isNull())
-    per_msg_ships = ships.groupBy("msg_id").agg(F.count(F.lit(1)).alias("n_ships"))
-    per_msg_units = details.groupBy("msg_id").agg(F.sum("Quantity").alias("n_units"))
-    base = orders.select(
-        "msg_id",
-        utc_date(millis_instant(F.col("Date"))).alias("day"),
-        F.col("CarrierName").alias("carrier_name"),
-        F.col("CarrierServiceName").alias("service"),
-        "OrderId",
+    service; messages whose order row is refused take no part. One
+    aggregation over the facts, which carry their document's carrier,
+    service and date."""
+    f = written_facts(spark, tables_dir).filter("order_ok")
+    kind = F.col("kind")
+    return f.groupBy(
+        utc_date(millis_instant(F.col("date"))).alias("day"), F.col("carrier").alias("carrier_name"), F.col("service")
+    ).agg(
+        F.count(F.when(kind == "order", 1)).alias("bookings"),
+        F.count_distinct(F.when(kind == "order", F.col("order_ref"))).alias("orders"),
+        F.count(F.when(kind == "shipment", 1)).alias("shipments"),
+        F.count_distinct(F.when(kind == "shipment", F.col("consignment"))).alias("parcels"),
+        F.coalesce(F.sum(F.when(kind == "detail", F.col("quantity"))), F.lit(0)).cast("bigint").alias("units"),
     )
-    keys = ["day", "carrier_name", "service"]
-    counts = (
-        base.join(per_msg_ships, "msg_id", "left")
-        .join(per_msg_units, "msg_id", "left")
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("bookings"),
-            F.count_distinct("OrderId").alias("orders"),
-            F.coalesce(F.sum("n_ships"), F.lit(0)).cast("bigint").alias("shipments"),
-            F.coalesce(F.sum("n_units"), F.lit(0)).cast("bigint").alias("units"),
-        )
-    )
-    parcels = (
-        base.select("msg_id", *keys)
-        .join(ships, "msg_id")
-        .groupBy(*keys)
-        .agg(F.count_distinct("CarrierConsignmentNumber").alias("parcels"))
-    )
-    out = counts.join(parcels, keys, "left")
-    return out.select(*keys, "bookings", "orders", "shipments", F.coalesce("parcels", F.lit(0)).alias("parcels"), "units")
 
 
 def order_shipment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per booked order: bookings, shipments, return shipments, lines, units."""
-    docs = unique_bookings(spark, tables_dir)
-    orders = sh.shipment_orders(docs, ["msg_id"]).filter(F.col(REJECT).isNull())
-    ships = sh.shipment_shipments(docs, ["msg_id"]).filter(F.col(REJECT).isNull())
-    details = sh.shipment_details(docs, ["msg_id"]).filter(F.col(REJECT).isNull())
-    o = orders.groupBy(F.col("OrderId").alias("order_id")).agg(F.count(F.lit(1)).alias("bookings"))
-    s = ships.select(F.col("OrderIdRef").alias("order_id"), "ShipmentId", "Type")
+    """Per booked order: bookings, shipments, return shipments, lines, units.
+
+    Details count for every order whose shipments name their shipment, in
+    any message, so the facts are checkpointed once and read by both
+    sides of that join instead of parsing the feed twice."""
+    ensure_checkpoint_dir(spark)
+    f = written_facts(spark, tables_dir).select("kind", "order_ref", "shipment_ref", "type", "quantity").checkpoint(eager=True)
+    kind = F.col("kind")
+    o = f.filter(kind == "order").groupBy(F.col("order_ref").alias("order_id")).agg(F.count(F.lit(1)).alias("bookings"))
+    s = f.filter(kind == "shipment").select(F.col("order_ref").alias("order_id"), F.col("shipment_ref").alias("ShipmentId"), "type")
     s_stats = s.groupBy("order_id").agg(
         F.count_distinct("ShipmentId").alias("shipments"),
-        F.count_distinct(F.when(F.col("Type") == "shipmentReturn", F.col("ShipmentId"))).alias("return_shipments"),
+        F.count_distinct(F.when(F.col("type") == "shipmentReturn", F.col("ShipmentId"))).alias("return_shipments"),
     )
-    d = details.groupBy(F.col("ShipmentIdRef").alias("ShipmentId")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("qty")
+    d = f.filter(kind == "detail").groupBy(F.col("shipment_ref").alias("ShipmentId")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty")
     )
     pairs = s.select("order_id", "ShipmentId").distinct()
-    d_stats = pairs.join(d, "ShipmentId").groupBy("order_id").agg(
-        F.sum("lines").alias("detail_lines"), F.sum("qty").alias("units")
-    )
+    d_stats = pairs.join(d, "ShipmentId").groupBy("order_id").agg(F.sum("lines").alias("detail_lines"), F.sum("qty").alias("units"))
     out = o.join(s_stats, "order_id", "left").join(d_stats, "order_id", "left")
     return out.select(
         "order_id",
@@ -174,58 +161,32 @@ def order_shipment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def return_shipment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of return shipments per carrier of the booking response."""
-    ships = sh.shipment_shipments(unique_bookings(spark, tables_dir), []).filter(F.col(REJECT).isNull())
-    g = ships.groupBy(F.col("_carrier").alias("carrier_name")).agg(
-        F.count_distinct("ShipmentId").alias("shipments"),
-        F.count_distinct(F.when(F.col("Type") == "shipmentReturn", F.col("ShipmentId"))).alias("returns"),
+    ships = written_facts(spark, tables_dir).filter(F.col("kind") == "shipment")
+    g = ships.groupBy(F.col("carrier").alias("carrier_name")).agg(
+        F.count_distinct("shipment_ref").alias("shipments"),
+        F.count_distinct(F.when(F.col("type") == "shipmentReturn", F.col("shipment_ref"))).alias("returns"),
     )
     return g.select("carrier_name", "shipments", "returns", (F.col("returns") / F.col("shipments")).alias("share"))
 
 
 def ean_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units, lines and distinct orders per EAN."""
-    docs = unique_bookings(spark, tables_dir)
-    details = sh.shipment_details(docs, ["msg_id"]).filter(F.col(REJECT).isNull())
-    ships = (
-        sh.shipment_shipments(docs, ["msg_id"])
-        .filter(F.col(REJECT).isNull())
-        .select("msg_id", F.col("ShipmentId").alias("ShipmentIdRef"), "OrderIdRef")
-        .distinct()
-    )
-    units = details.groupBy(F.col("EAN").alias("ean")).agg(F.sum("Quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
-    orders = (
-        details.select("msg_id", "ShipmentIdRef", "EAN")
-        .join(ships, ["msg_id", "ShipmentIdRef"])
-        .groupBy(F.col("EAN").alias("ean"))
-        .agg(F.count_distinct("OrderIdRef").alias("orders"))
+    """Units, lines and distinct orders per EAN. A detail's order is its
+    document's order when the same message writes a shipments row for its
+    shipment id: a window over one message's rows, no join."""
+    f = written_facts(spark, tables_dir).filter(F.col("kind").isin("shipment", "detail"))
+    w = Window.partitionBy("msg_id", "shipment_ref")
+    f = f.withColumn("_shipped", F.max((F.col("kind") == "shipment").cast("int")).over(w))
+    d = f.filter(F.col("kind") == "detail")
+    return d.groupBy(F.col("ean")).agg(
+        F.sum("quantity").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(F.when(F.col("_shipped") == 1, F.col("doc_order"))).alias("orders"),
     )
-    out = units.join(orders, "ean", "left")
-    return out.select("ean", "units", "lines", F.coalesce("orders", F.lit(0)).alias("orders"))
 
 
 def shipment_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child rows whose parent key is missing from the parent table."""
-    docs = parsed_bookings(spark, tables_dir)
-    orders = sh.shipment_orders(docs).filter(F.col(REJECT).isNull()).select(F.col("OrderId").alias("k")).distinct()
-    ships_all = sh.shipment_shipments(docs).filter(F.col(REJECT).isNull())
-    ship_keys = ships_all.select(F.col("ShipmentId").alias("k")).distinct()
-    labels = sh.shipment_labels(docs).filter(F.col(REJECT).isNull())
-    details = sh.shipment_details(docs).filter(F.col(REJECT).isNull())
-
-    def orphans(child: DataFrame, ref: str, parents: DataFrame, name: str) -> DataFrame:
-        c = child.select(F.col(ref).alias("k"))
-        return (
-            c.join(parents, "k", "left_anti")
-            .groupBy("k")
-            .agg(F.count(F.lit(1)).alias("child_rows"))
-            .select(F.lit(name).alias("child_table"), F.col("k").alias("parent_key"), "child_rows")
-        )
-
-    return (
-        orphans(ships_all, "OrderIdRef", orders, "shipments")
-        .unionByName(orphans(labels, "ShipmentIdRef", ship_keys, "labels"))
-        .unionByName(orphans(details, "ShipmentIdRef", ship_keys, "details"))
-    )
+    return sh.booking_orphans(written_facts(spark, tables_dir, once=False))
 
 
 # Reference SQL (DuckDB): 2-minute windows aligned to the epoch.

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..sources.feeds import MESSAGE_FEEDS, read_table
 
@@ -71,8 +72,10 @@ def feed_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         DataFrame.unionByName,
         [df.select(F.lit(name).alias("source"), utc_date(F.col("publish_time")).alias("day"), REJECT) for name, df in parts.items()],
     )
-    totals = tagged.groupBy("source", "day").agg(F.count(F.lit(1)).alias("messages"))
-    rejects = tagged.filter(F.col(REJECT).isNotNull()).groupBy("source", "day", REJECT).agg(F.count(F.lit(1)).alias("rejected"))
-    return rejects.join(totals, ["source", "day"]).select(
-        "source", "day", F.col(REJECT).alias("reason"), "rejected", (F.col("rejected") / F.col("messages")).alias("share")
+    # one aggregation per feed pass; the day totals are summed over the
+    # aggregated rows (one per reason and day), not over the messages
+    counts = tagged.groupBy("source", "day", REJECT).agg(F.count(F.lit(1)).alias("n"))
+    totals = F.sum("n").over(Window.partitionBy("source", "day"))
+    return counts.select("*", totals.alias("messages")).filter(F.col(REJECT).isNotNull()).select(
+        "source", "day", F.col(REJECT).alias("reason"), F.col("n").alias("rejected"), (F.col("n") / F.col("messages")).alias("share")
     )

@@ -138,3 +138,16 @@ def test_real_feed_status_counts_are_consistent(spark, sf001):
     assert list(tot)[:4] == written
     refused = sh.shipment_rejects(d).filter(F.col("target").isNotNull()).count()
     assert tot[4] == refused
+
+
+def test_orphans_and_rejects_from_one_parse(spark):
+    missing_customer = doc().replace("<CustomerId>007</CustomerId>", "").replace("<OrderId>O1</OrderId>", "<OrderId>O2</OrderId>")
+    missing_ship_id = doc().replace("<ShipmentId>S1</ShipmentId>", "")
+    d = parse(spark, [missing_customer, missing_ship_id, "not xml"])
+    facts = sh.booking_facts(d)
+    assert facts.filter(F.col("kind") == "message").count() == 1
+    rej = sorted((r.msg_id, r.target or "") for r in sh.shipment_rejects(d).collect())
+    assert rej == [(1, "orders"), (2, "details"), (2, "details"), (2, "labels"), (2, "shipments"), (3, "")]
+    written = facts.filter((F.col("kind") != "message") & F.col("reason").isNull())
+    orphans = [tuple(r) for r in sh.booking_orphans(written).collect()]
+    assert orphans == [("shipments", "O2", 1)]
