@@ -189,7 +189,7 @@ def shipment_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sh.booking_orphans(written_facts(spark, tables_dir, once=False))
 
 
-# Reference SQL (DuckDB): 2-minute windows aligned to the epoch.
+# Expected-result SQL (DuckDB): 2-minute windows aligned to the epoch.
 SHIPMENT_TUMBLING_WINDOWS_SQL = """
 SELECT msg_id, publish_time,
        to_timestamp((epoch_us(publish_time) // 120000000) * 120) AS window_start,

@@ -164,7 +164,7 @@ def checkout_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.select("*", (F.col("checkouts") / total).alias("share"))
 
 
-# Reference SQL (DuckDB): 10-second windows aligned to the epoch.
+# Expected-result SQL (DuckDB): 10-second windows aligned to the epoch.
 PIXEL_TUMBLING_WINDOWS_SQL = """
 SELECT msg_id, publish_time,
        to_timestamp((epoch_us(publish_time) // 10000000) * 10) AS window_start,

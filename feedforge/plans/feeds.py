@@ -34,7 +34,7 @@ def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL over the raw feed tables (one view per feed), for tests.
+# Expected-result SQL (DuckDB) over the raw feed tables (one view per feed), for tests.
 DUPLICATE_MESSAGE_REPORT_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS source, msg_id, count(*) AS copies,
        count(DISTINCT (publish_time, value)) = 1 AS identical,

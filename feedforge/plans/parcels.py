@@ -211,7 +211,7 @@ def delivery_lead_time(spark: SparkSession, tables_dir: str, zone: str = "Europe
     )
 
 
-# Reference SQL (DuckDB): both one-minute windows, sliding every 30 seconds,
+# Expected-result SQL (DuckDB): both one-minute windows, sliding every 30 seconds,
 # that hold each message.
 TRACKING_SLIDING_WINDOWS_SQL = """
 WITH b AS (SELECT msg_id, publish_time, (epoch_us(publish_time) // 30000000) * 30 AS s FROM tracking_feed)

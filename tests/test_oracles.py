@@ -1,4 +1,4 @@
-"""Queries compared with reference SQL run by DuckDB over the same tables."""
+"""Queries compared with expected-result SQL run by DuckDB over the same tables."""
 
 import os
 from collections import Counter
@@ -49,7 +49,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql,cols", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, sf001, duck, name, query, sql, cols):
+def test_query_matches_expected_result_sql(spark, sf001, duck, name, query, sql, cols):
     df = query(spark, sf001)
     if cols:
         df = df.select(*cols)
