@@ -228,3 +228,24 @@ def delivery_lead_time_quantiles_approx(spark: SparkSession, tables_dir: str, ac
         F.count(F.lit(1)).alias("parcels"), F.percentile_approx("lead_hours", [0.5, 0.9], accuracy).alias("_q")
     )
     return g.select("carrier_name", "service", "parcels", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def tracking_dwell_times(spark: SparkSession, tables_dir: str, zone: str = "Europe/Paris", accuracy: int = 10000) -> DataFrame:
+    """Hours parcels spend in each normalised status before their next
+    timed event, over the distinct events of stream and files: per status,
+    the number of such stays, distinct consignments, mean hours and
+    approximate median and 90th percentile (rank error 1/accuracy). A
+    parcel's last event has no next event and no stay."""
+    ev = tracking_events(spark, tables_dir, zone).filter(F.col("consignmentNumber").isNotNull() & F.col("occurred").isNotNull())
+    order = ["trackingCode", "status", "bookingId", "trackingStatus", "trackingStatusOccurred", "trackingFurtherDetails"]
+    ev = ev.withColumn("_stay", F.struct("status", "occurred"))
+    pairs = previous_in_key(ev, "consignmentNumber", "occurred", order, "_stay", "_prev").filter(F.col("_prev").isNotNull())
+    hours = (F.unix_micros("occurred") - F.unix_micros(F.col("_prev.occurred"))) / F.lit(3.6e9)
+    stays = pairs.select(F.col("_prev.status").alias("status"), "consignmentNumber", hours.alias("hours"))
+    g = stays.groupBy("status").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count_distinct("consignmentNumber").alias("consignments"),
+        F.avg("hours").alias("mean_hours"),
+        F.percentile_approx("hours", [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return g.select("status", "stays", "consignments", "mean_hours", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))

@@ -56,3 +56,25 @@ def test_latest_status_and_transitions(spark, sf001):
     assert got == want_latest
     got_pairs = Counter({(r.from_status, r.to_status): r.transitions for r in parcels.tracking_status_transitions(spark, sf001).collect()})
     assert got_pairs == want_pairs
+
+
+def test_dwell_times(spark, sf001):
+    rows = parcels.stream_tracking_rows(spark, sf001).unionByName(parcels.file_tracking_rows(spark, sf001)).distinct().collect()
+    by = defaultdict(list)
+    for r in rows:
+        t = instant(r.trackingStatusOccurred)
+        if r.consignmentNumber is not None and t is not None:
+            status = r.trackingStatus.strip().lower() if r.trackingStatus is not None else None
+            by[r.consignmentNumber].append(((t, r.trackingCode is not None, r.trackingCode or "", status is not None, status or ""), status, t))
+    stays = defaultdict(list)
+    for c, evs in by.items():
+        evs.sort(key=lambda x: x[0])
+        for (_, s, t0), (_, _, t1) in zip(evs, evs[1:]):
+            stays[s].append(((t1 - t0).total_seconds() / 3600, c))
+    got = {r.status: r for r in parcels.tracking_dwell_times(spark, sf001).collect()}
+    assert set(got) == set(stays)
+    for s, v in stays.items():
+        hs = sorted(h for h, _ in v)
+        assert got[s].stays == len(v) and got[s].consignments == len({c for _, c in v})
+        assert abs(got[s].mean_hours - sum(hs) / len(hs)) < 1e-6
+        assert got[s].p50_hours in hs and got[s].p90_hours in hs
