@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 
 
+PAGES_PER_PARTITION = 50_000
+
+
 def _cut(df: DataFrame, step: int, every: int) -> DataFrame:
     if step % every == 0:
         return df.checkpoint(eager=True)
@@ -52,8 +55,9 @@ def pagerank(
         return nodes.select("page", F.lit(0.0).alias("rank"))
     # a zero-weight self row per page keeps every page in the result and
     # carries its previous value through the same join
-    # partitioned by source once, so each step's join reads it in place
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # partitioned by source once, so each step's join reads it in place; an
+    # explicit partition count is not coalesced later, so it follows the size
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // PAGES_PER_PARTITION + 1))
     steps = (
         norm.unionByName(
             nodes.select(F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
