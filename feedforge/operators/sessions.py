@@ -15,7 +15,10 @@ of all hits. Here each user's timeline is cut into fixed time buckets:
    step 1) gives every event its session index.
 
 No task holds more than one user's bucket of events, and the summary
-window holds one row per bucket.
+window holds one row per bucket. The result does not depend on the
+bucket size; small buckets bound the largest window (a key holding a
+tenth of a month of hits spreads over about 4,300 ten-minute buckets)
+at the price of more summary rows.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def sessionize(
     key: str,
     time: str,
     gap_seconds: int = 1800,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 600,
 ) -> DataFrame:
     """Add ``session_index`` (1-based per key, in time order) to each row.
 
@@ -72,7 +75,7 @@ def previous_in_key(
     order: list[str],
     value: str,
     out: str,
-    bucket_seconds: int = 86400,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key, rows
     ordered by ``time`` then ``order`` (null for a key's first row).
