@@ -62,7 +62,7 @@ def conform(df: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> Da
     a null REQUIRED column. ``keep`` lists extra columns passed through
     in front (ids, windows, the raw payload)."""
     keep = keep or []
-    typed = [F.col(f.name).cast(f.type).alias(f.name) for f in spec.fields]
+    typed = [F.col(f.name).try_cast(f.type).alias(f.name) for f in spec.fields]
     out = df.select(*[F.col(c) for c in keep], *typed)
     return out.withColumn(REJECT, spec.refusal())
 

@@ -119,10 +119,6 @@ def parse_bookings(df: DataFrame, namespace: str = NAMESPACE, zone: str = "UTC",
     return pin(out, ["accepted", "order_id", "status_code", "status_timestamp", "date", "complete", REJECT, "status"])
 
 
-def _refused(spec) -> Column:
-    return spec.refusal()
-
-
 def shipment_orders(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Orders rows of booked documents, with ``reject_reason`` for a null
     REQUIRED column (the caller splits them)."""
