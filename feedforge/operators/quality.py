@@ -58,8 +58,8 @@ def table(name: str, *fields: Field) -> TableSpec:
 
 
 def conform(df: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:
-    """Cast the spec's columns to their types and add ``reject_reason`` for
-    a null REQUIRED column. ``keep`` lists extra columns passed through
+    """Cast the spec's columns to their types (a value that does not convert
+    becomes null) and add ``reject_reason`` for a null REQUIRED column. ``keep`` lists extra columns passed through
     in front (ids, windows, the raw payload)."""
     keep = keep or []
     typed = [F.col(f.name).try_cast(f.type).alias(f.name) for f in spec.fields]
