@@ -311,7 +311,7 @@ def pixel_classify(
     h = pixel_hosts(df, value).withColumn("_template", e["template"])
     h = _add_reason(h, e["reason"])
     h = h.select("*", e["page_type"].alias("page_type"), e["basket_step"].alias("basket_step"))
-    return pin(h, [REJECT, "page_type", "basket_step", "_template", "platform", "host_extension"])
+    return h
 
 
 def _events_exprs() -> dict:
