@@ -86,35 +86,51 @@ def pagerank(
     return x.select("page", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def connected_components(
-    spark: SparkSession,
-    edges: DataFrame,
-    max_iter: int = 1000,
-    checkpoint_every: int = 3,
-) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of ``edges(a, b)``: ``(node, root)`` for every node
+    that has an edge to another, with the least node of its component.
+
+    Alternates two steps that keep components as they are: link every
+    node's larger neighbours to its least neighbour, then its smaller ones.
+    Paths shorten by a constant factor each time, so long chains take few
+    rounds. Runs until every edge points to a root.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    e = linked(edges.select("a", "b")).checkpoint()
+    while True:
+        both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = linked(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a")
+        new = linked(small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.select("a", F.col("m").alias("b")))).checkpoint()
+        # done when each node has one edge and no node that others point to has one
+        twice = new.groupBy("a").count().filter("count > 1").select("a")
+        if twice.unionByName(new.select(F.col("b").alias("a")).join(new.select("a"), "a", "left_semi")).isEmpty():
+            break
+        e = new
+    roots = new.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return new.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+
+
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph ``edges(left, right)``.
 
     Every left and right node gets the least right-node id of its
     component as ``label`` (null when its component has no right node:
-    a left node without edges). Labels spread by alternating min-label
-    steps until nothing changes. Returns ``(side, node, label)`` with
+    a left node without edges). Returns ``(side, node, label)`` with
     side 'left' or 'right'."""
-    ensure_checkpoint_dir(spark)
-    e = edges.filter(F.col("right").isNotNull()).select("left", "right").distinct().checkpoint(eager=True)
-    left_nodes = edges.select("left").distinct()
-    # start: each left node takes the least of its right neighbours
-    left_lab = e.groupBy("left").agg(F.min("right").alias("label"))
-    step = 0
-    while True:
-        step += 1
-        right_lab = e.join(left_lab, "left").groupBy("right").agg(F.min("label").alias("label"))
-        new_left = e.join(right_lab, "right").groupBy("left").agg(F.min("label").alias("label"))
-        new_left = _cut(new_left, step, checkpoint_every)
-        changed = new_left.join(left_lab.withColumnRenamed("label", "old"), "left").filter(F.col("label") != F.col("old")).limit(1).count()
-        left_lab = new_left
-        if changed == 0 or step >= max_iter:
-            break
-    right_lab = e.join(left_lab, "left").groupBy("right").agg(F.min("label").alias("label"))
-    lefts = left_nodes.join(left_lab, "left", "left").select(F.lit("left").alias("side"), F.col("left").alias("node"), "label")
-    rights = right_lab.select(F.lit("right").alias("side"), F.col("right").alias("node"), "label")
-    return lefts.unionByName(rights)
+    ensure_checkpoint_dir(edges.sparkSession)
+    # right nodes sort first, so that a component's least node is its least right node
+    node = lambda side, c: F.concat(F.lit("0" if side == "right" else "1"), F.col(c))
+    pairs = edges.filter("left is not null and right is not null").select(node("left", "left").alias("a"), node("right", "right").alias("b"))
+    found = components(pairs).select(
+        F.when(F.col("node").startswith("0"), "right").otherwise("left").alias("side"), F.expr("substring(node, 2)").alias("node"), F.expr("substring(root, 2)").alias("label")
+    )
+    lefts = edges.select(F.lit("left").alias("side"), F.col("left").alias("node")).distinct()
+    alone = lefts.join(found, ["side", "node"], "left_anti").withColumn("label", F.lit(None).cast("string"))
+    return found.unionByName(alone)
