@@ -49,7 +49,8 @@ def repeated_values(docs: DataFrame, values: Callable[[pa.Array], tuple[np.ndarr
         return new, found & run_starts(v, o)
 
     def rows(where: np.ndarray, done: bool, v: np.ndarray, o: np.ndarray) -> pa.RecordBatch:
-        r = deal(where, values=v, owners=o)
+        order = np.argsort(o, kind="stable")  # equal owners side by side take little room in a shuffle
+        r = deal(where[order], values=v[order], owners=o[order])
         return r.add_column(1, "settled", pa.array(np.full(r.num_rows, done)))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
