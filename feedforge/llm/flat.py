@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: word bytes of the rule "anything but ASCII white space"
 NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])

@@ -26,6 +26,8 @@ from .buckets import bucket_count, columns, deal, run_starts
 from .flat import Words, free_name, mix, order_id, per_text, slices
 
 WIDTH, PERCENT = 5, 75
+#: passes that compare with one class a token before all unconnected pairs are compared; the result is the same with any number
+HUBS = 2
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +54,41 @@ def _prefix(values: np.ndarray, size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1 - (size - len(values))
 
 
+def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all classes that are alike.
+
+    In a large group of near copies almost all pairs are alike, and a few of
+    them connect it. So each class is first compared with one holder of each of
+    its prefix tokens, another one in each of ``HUBS`` passes. Then all pairs that
+    the links found so far don't connect are compared.
+    """
+    links = None
+    for hub in range(HUBS + 1):
+        if links is None:
+            rooted = near.withColumn("root", F.col("class"))
+        else:
+            roots = components(links).withColumnRenamed("node", "class")
+            rooted = near.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+        # tokens whose holders are all connected have nothing left to compare
+        tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by(F.struct("class", "size", "root"), F.xxhash64("class", F.lit(hub))).alias("hub"))
+        tokens = tokens.filter("low <> high")
+        if hub < HUBS:
+            other = tokens.select("token", "hub.*")
+        else:
+            rooted = rooted.join(tokens.select("token"), "token", "left_semi")
+            other = rooted
+        fits = f"a.token = b.token and a.root <> b.root and 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
+        if hub == HUBS:
+            fits += " and a.class < b.class"
+        pairs = rooted.alias("a").join(other.alias("b"), F.expr(fits)).select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b")).distinct()
+        both = pairs.join(sets.alias("x"), F.expr("a = x.class")).join(sets.alias("y"), F.expr("b = y.class"))
+        both = both.filter("arrays_overlap(x.prefix1, y.prefix1) and arrays_overlap(x.prefix2, y.prefix2)")
+        both = both.withColumn("common", F.size(F.array_intersect("x.tokens", "y.tokens")))
+        found = both.filter(f"100 * common >= {percent} * (x.size + y.size - common)").select("a", "b").checkpoint()
+        links = found if links is None else links.union(found)
+    return links
+
+
 def link(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``docs(doc_id, text)`` as ``(doc_id, text_id, n_shingles, component_id)``.
 
@@ -123,14 +160,8 @@ def link(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFra
     counted = posted.groupBy("bucket").applyInArrow(count, arrays("values", "owners", "sizes", "holders"))
     sets = counted.groupBy("bucket").applyInArrow(gather, "class long, size long, " + ", ".join(f"{c} array<long>" for c in lists)).checkpoint()
 
-    near = sets.select("class", "size", F.explode("prefix0").alias("token"))
-    fits = f"a.token = b.token and a.class < b.class and 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
-    pairs = near.alias("a").join(near.alias("b"), F.expr(fits)).select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
-    both = pairs.join(sets.alias("x"), F.expr("a = x.class")).join(sets.alias("y"), F.expr("b = y.class"))
-    both = both.filter("arrays_overlap(x.prefix1, y.prefix1) and arrays_overlap(x.prefix2, y.prefix2)")
-    both = both.withColumn("common", F.size(F.array_intersect("x.tokens", "y.tokens")))
-    links = both.filter(f"100 * common >= {percent} * (x.size + y.size - common)").select("a", "b")
-
+    near = sets.select("class", "size", F.explode("prefix0").alias("token")).checkpoint()
+    links = _links(near, sets, percent)
     roots = components(links)
     least = classes.filter("class is not null").groupBy("class").agg(F.min("id").alias("least"))
     named = least.join(roots.withColumnRenamed("node", "class"), "class", "left").select("class", F.coalesce("root", "class").alias("root"), "least")
