@@ -27,7 +27,7 @@ from .flat import Words, free_name, mix, order_id, per_text, slices
 
 WIDTH, PERCENT = 5, 75
 #: passes that compare with one class a token before all unconnected pairs are compared; the result is the same with any number
-HUBS = 2
+HUBS = 3
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +58,9 @@ def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all classes that are alike.
 
     In a large group of near copies almost all pairs are alike, and a few of
-    them connect it. So each class is first compared with one holder of each of
-    its prefix tokens, another one in each of ``HUBS`` passes. Then all pairs that
-    the links found so far don't connect are compared.
+    them connect it. So each class is first compared with one other that shares a
+    prefix token, in each of ``HUBS`` passes with the next that most can agree on.
+    Then all pairs that the links found so far don't connect are compared.
     """
     links = None
     for hub in range(HUBS + 1):
@@ -80,7 +80,10 @@ def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         fits = f"a.token = b.token and a.root <> b.root and 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
         if hub == HUBS:
             fits += " and a.class < b.class"
-        pairs = rooted.alias("a").join(other.alias("b"), F.expr(fits)).select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b")).distinct()
+        met = rooted.alias("a").join(other.alias("b"), F.expr(fits)).select("a.class", F.col("b.class").alias("other"))
+        if hub < HUBS:
+            met = met.groupBy("class").agg(F.min_by("other", F.xxhash64("other", F.lit(hub))).alias("other"))
+        pairs = met.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
         both = pairs.join(sets.alias("x"), F.expr("a = x.class")).join(sets.alias("y"), F.expr("b = y.class"))
         both = both.filter("arrays_overlap(x.prefix1, y.prefix1) and arrays_overlap(x.prefix2, y.prefix2)")
         both = both.withColumn("common", F.size(F.array_intersect("x.tokens", "y.tokens")))
