@@ -125,8 +125,10 @@ def tracking_status_transitions(spark: SparkSession, tables_dir: str, zone: str
     """Counts of consecutive status pairs in each parcel's timed history."""
     ev = tracking_events(spark, tables_dir, zone).filter(F.col("consignmentNumber").isNotNull() & F.col("occurred").isNotNull())
     order = ["trackingCode", "status", "bookingId", "trackingStatus", "trackingStatusOccurred", "trackingFurtherDetails"]
-    pairs = previous_in_key(ev, "consignmentNumber", "occurred", order, "status", "from_status")
-    pairs = pairs.filter(F.col("from_status").isNotNull()).withColumnRenamed("status", "to_status")
+    # a struct tells an earlier event without a status from no earlier event
+    ev = ev.withColumn("event", F.struct("status"))
+    pairs = previous_in_key(ev, "consignmentNumber", "occurred", order, "event", "before").filter(F.col("before").isNotNull())
+    pairs = pairs.withColumn("from_status", F.col("before.status")).withColumn("to_status", F.col("event.status"))
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("consignmentNumber").alias("consignments")
     )
@@ -140,7 +142,7 @@ def stalled_parcels(spark: SparkSession, tables_dir: str, threshold_hours: float
         as_of = latest.agg(F.max("occurred")).first()[0]
     as_of_col = F.lit(as_of).cast("timestamp")
     idle = (F.unix_micros(as_of_col) - F.unix_micros("occurred")) / F.lit(3.6e9)
-    return latest.filter(~F.col("status").isin(*FINAL_STATUSES) & (idle > F.lit(threshold_hours))).select(
+    return latest.filter(~F.coalesce("status", F.lit("")).isin(*FINAL_STATUSES) & (idle > F.lit(threshold_hours))).select(
         "consignment", "status", "occurred", idle.alias("hours_idle")
     )
 
