@@ -42,7 +42,8 @@ def pagerank(
     vector, the result is the solution of ``x = d·M·x + (1-d)/n`` with
     dangling columns left empty, scaled to sum 1; so a step needs no
     global sum and several steps run in one job. Stops when the L1
-    change of the last step in a block is below ``tol``. Returns
+    change of the last step in a block is below ``tol``, and raises an
+    error when ``max_iter`` steps don't get there. Returns
     ``(page, rank)``.
     """
     ensure_checkpoint_dir(spark)
@@ -82,6 +83,8 @@ def pagerank(
         x = x.select("page", "rank")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {done} steps; allow more with max_iter")
     total = x.agg(F.sum("rank")).first()[0]
     return x.select("page", (F.col("rank") / F.lit(total)).alias("rank"))
 

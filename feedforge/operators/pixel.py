@@ -330,7 +330,7 @@ def _events_exprs() -> dict:
     cols = {
         "page_type": pt,
         "basket_step": F.when(~serp | step.isNull(), step),
-        "user_id": param("user_id"),
+        "user_id": F.nullif(param("user_id"), F.lit("")),
         "user_agent": F.col("_user_agent"),
         "host_extension": F.col("host_extension"),
         "platform": F.col("platform"),
@@ -456,7 +456,7 @@ def pixel_extended_events(df: DataFrame, value: str = "value", extra_routes: Map
     return kept.select(
         *[c for c in df.columns if c != value],
         F.col("page_type"),
-        param("user_id").alias("user_id"),
+        F.nullif(param("user_id"), F.lit("")).alias("user_id"),
         F.col("_user_agent").alias("user_agent"),
         F.col("host_extension"),
         F.col("platform"),

@@ -156,24 +156,26 @@ def tracking_stream_job(stream: DataFrame, out: str, checkpoint: str, trigger: d
 def tracking_file_job(files: DataFrame, out: str) -> None:
     """Load export files (``path``, ``content``) into the shared tracking
     table, scope ``files``. Each file's rows go to a folder named by a
-    hash of its path and overwrite it, so loading a file again replaces
+    hash of its path (in place of a batch number) and overwrite it, so loading a file again replaces
     its rows instead of adding them."""
-    keyed = files.withColumn("file_key", F.sha2(F.col("path"), 256).substr(1, 16))
+    keyed = files.withColumn("batch_id", F.sha2(F.col("path"), 256).substr(1, 16))
     bookings = tr.file_bookings(keyed)
-    rows = tr.tracking_history(bookings, ["file_key"])
-    rejects = tr.file_rejects(keyed).select("file_key", "path", "record_no", "value", REJECT)
+    rows = tr.tracking_history(bookings, ["batch_id"])
+    rejects = tr.file_rejects(keyed).select("batch_id", "path", "record_no", "value", REJECT)
     for table, df in (("tracking", rows), ("rejects", rejects)):
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_key")
+            .partitionBy("batch_id")
             .parquet(f"{out}/{table}/job=files")
         )
 
 
-def republish_job(files: DataFrame, out: str, fmt: str = "text", batch_id: int = 0) -> None:
+def republish_job(files: DataFrame, out: str, batch_id: int, fmt: str = "text") -> None:
     """One pass over export files: publish each booking record as one
-    message (text form, or a booking document with ``fmt='xml'``)."""
+    message (text form, or a booking document with ``fmt='xml'``).
+    ``batch_id`` names the pass: another one adds messages, the same one
+    replaces its own."""
     recs = tr.file_records(files).filter(F.col("_b").isNotNull())
     render = tr.booking_xml if fmt == "xml" else tr.booking_text
     publish_batch(recs.select(render(F.col("_b")).alias("value")), out, "bookings_text_topic", batch_id)
@@ -197,9 +199,10 @@ def navigation_job(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
     return _start(windowed, handle, checkpoint, trigger, "navigation_job")
 
 
-def categories_job(lines: DataFrame, out: str, delimiter: str = ";", batch_id: int = 0) -> None:
+def categories_job(lines: DataFrame, out: str, batch_id: int, delimiter: str = ";") -> None:
     """Load feed lines (``file_name``, ``line_no``, ``line``) into the
-    categories table and the rejects."""
+    categories table and the rejects. ``batch_id`` names the load: another
+    one appends, the same one replaces its own rows."""
     parsed = _persisted(cat.categories(lines, delimiter))
     write_batch(parsed.filter(F.col(REJECT).isNull()).select(*cat.CATEGORIES.columns), out, "categories", batch_id)
     write_batch(parsed.filter(F.col(REJECT).isNotNull()).select("file_name", "line_no", "line", REJECT), out, "rejects", batch_id)

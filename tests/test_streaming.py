@@ -2,6 +2,7 @@
 
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -89,6 +90,17 @@ def test_dedup_stream_keeps_each_message_once(spark, sf001):
     assert got.count() == feed.select("msg_id").distinct().count() == got.select("msg_id").distinct().count()
 
 
+def test_dedup_stream_keeps_first_deliveries_that_arrive_weeks_late(spark):
+    root = tempfile.mkdtemp(prefix="feedforge-dedup-")
+    new, old = (2, datetime(2026, 3, 28), "b"), (1, datetime(2026, 3, 2), "a")
+    for rows in ([new], [old, old, new], [old, (None, None, None)], [(None, None, None)]):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/pixel_hits.parquet")
+    out = f"{root}/out"
+    agg.pixel_stream_dedup(stream_messages(spark, root, "pixel_hits", max_files_per_trigger=1), out, f"{root}/ck").awaitTermination()
+    got = read_sink(spark, out, "messages", spark.createDataFrame([], MESSAGE_SCHEMA).schema)
+    assert bag(got) == Counter([new, old, (None, None, None)])
+
+
 def test_tracking_stream_equals_batch(spark, sf001):
     root, feed = split_feed(spark, sf001, "tracking_feed", parts=2)
     out, ck = f"{root}/out", f"{root}/ck"
@@ -108,5 +120,23 @@ def test_file_job_rerun_replaces_rows(spark, sf001):
     assert read_sink(spark, out, "tracking", tr.TRACKING.struct_type(), scope="files").count() == first > 0
 
 
+def test_stream_and_files_share_one_tracking_table(spark, sf001):
+    from feedforge.sources.feeds import TRACKING_FILES_SCHEMA
+
+    out = tempfile.mkdtemp(prefix="feedforge-shared-")
+    jobs.tracking_stream_job(stream_messages(spark, sf001, "tracking_feed"), out, f"{out}/ck").awaitTermination()
+    jobs.tracking_file_job(read_table(spark, sf001, "tracking_files", TRACKING_FILES_SCHEMA), out)
+    parts = [read_sink(spark, out, "tracking", tr.TRACKING.struct_type(), scope=s).count() for s in ("stream", "files")]
+    assert min(parts) > 0 and spark.read.parquet(f"{out}/tracking").count() == sum(parts)
+
+
+def test_second_category_load_appends_and_a_repeat_replaces(spark):
+    out = tempfile.mkdtemp(prefix="feedforge-categories-")
+    for load, product in ((1, "11"), (2, "22"), (2, "22")):
+        lines = spark.createDataFrame([("f", 1, f"{product};7;Maison>Linge;9")], "file_name string, line_no int, line string")
+        jobs.categories_job(lines, out, batch_id=load)
+    assert sorted(r.productId for r in spark.read.parquet(f"{out}/categories").collect()) == ["11", "22"]
+
+
 def test_feed_batch_read_matches_pixel_feed(spark, sf001):
     assert pixel_feed(spark, sf001).count() == read_table(spark, sf001, "pixel_hits").count()
