@@ -3,7 +3,8 @@
 Cut a line into ``edits + 1`` segments: another line within that many edits
 still has one of them unchanged, at nearly the same place. So each line looks up,
 for every length that a partner can have, the few substrings that could be such
-a segment, and candidates are verified with a banded, bit-parallel edit distance.
+a segment, and candidates whose bytes are similar enough in number are verified with a banded,
+bit-parallel edit distance.
 Lines are compared once per distinct text.
 """
 
@@ -23,6 +24,10 @@ from .flat import BYTE_CODES, Words, covered, free_name, mix, order_id, per_text
 
 EDITS, LEAST_BYTES = 2, 30
 NOT_BREAK = np.array([b != 10 for b in range(256)])
+#: pairs of lines that a task looks at together
+PAIRS = 1 << 20
+#: sums of these count a line's bytes in 16 bins, four bits each
+BINS = np.array([1 << 4 * (b % 16) for b in range(256)], dtype=np.uint64)
 
 
 def within(a: bytes, b: bytes, edits: int) -> bool:
@@ -55,6 +60,17 @@ def within(a: bytes, b: bytes, edits: int) -> bool:
     return bool(reach[edits] >> (len(b) - len(a) + edits) & 1)
 
 
+def _may_be_near(a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
+    """Which lines with these byte counts (sums of ``BINS``) can be within the edits:
+    each edit changes two bins by one at most. Tells nothing apart beyond 7 edits."""
+    left, total = a - b, np.zeros(len(a), dtype=np.int64)
+    for _ in range(16):
+        digit = ((left + 8) & 15) - 8
+        total += np.abs(digit)
+        left = (left - digit) >> 4
+    return (total <= 2 * edits) | (edits > 7)
+
+
 def _keys(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Segments that each line offers, and substrings it looks up in lines as long or shorter:
     the lines concerned, the hashes and whether they are look-ups."""
@@ -105,31 +121,38 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            _, sums, starts, ends, _, digest = long_lines(part)
+            lines, sums, starts, ends, _, digest = long_lines(part)
             once = np.unique(digest, return_index=True)[1]
             starts, sizes, digest = starts[once], (ends - starts)[once], digest[once]
+            bins = np.append(np.uint64(0), np.cumsum(BINS[lines.data]))
+            bins = (bins[starts + sizes] - bins[starts]).view(np.int64)
             found = list(_keys(sums, starts, sizes, edits))
             which, keys = (np.concatenate([f[i] for f in found]) for i in (0, 1))
             asks = np.repeat([int(f[2]) for f in found], [len(f[0]) for f in found])
-            yield deal(keys % np.uint64(n), keys=keys, lines=digest[which], asks=asks)
+            yield deal(keys % np.uint64(n), keys=keys, lines=digest[which], bins=bins[which], asks=asks)
 
     def meet(group: pa.Table) -> pa.Table:
-        k, line, asks = columns(group, "keys", "lines", "asks")
+        k, line, bins, asks = columns(group, "keys", "lines", "bins", "asks")
         order = np.lexsort((line, asks, k))
-        k, line, asks = k[order], line[order], asks[order]
-        new = run_starts(k, asks, line)
-        k, line, asks = k[new], line[new], asks[new].astype(bool)
-        own, theirs, mine = k[~asks], line[~asks], line[asks]
+        order = order[run_starts(k[order], asks[order], line[order])]
+        k, line, bins, asks = k[order], line[order], bins[order], asks[order].astype(bool)
+        own, theirs, their_bins, mine, my_bins = k[~asks], line[~asks], bins[~asks], line[asks], bins[asks]
         low, high = np.searchsorted(own, k[asks], "left"), np.searchsorted(own, k[asks], "right")
-        many = high - low
-        at = np.arange(many.sum()) + np.repeat(low - (np.cumsum(many) - many), many)
-        a, b = np.repeat(mine, many), theirs[at]
-        a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
+        ends = np.cumsum(high - low)
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + PAIRS, PAIRS))) if len(ends) else []
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        for i, j in zip(cuts, [*cuts[1:], len(ends)]):
+            many = (high - low)[i:j]
+            asking = np.repeat(np.arange(i, j), many)
+            at = np.arange(many.sum()) + np.repeat(low[i:j] - (np.cumsum(many) - many), many)
+            near = (mine[asking] != theirs[at]) & _may_be_near(my_bins[asking], their_bins[at], edits)
+            found.append(np.sort([mine[asking[near]], theirs[at[near]]], axis=0))
+        a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b}).group_by(["a", "b"]).aggregate([])
 
     places = texts.mapInArrow(list_lines, "line long, id long, place long").checkpoint()
     first = places.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
-    offered = texts.select("text").mapInArrow(offer, "bucket long, keys array<long>, lines array<long>, asks array<long>")
+    offered = texts.select("text").mapInArrow(offer, "bucket long, keys array<long>, lines array<long>, bins array<long>, asks array<long>")
     pairs = offered.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct().checkpoint()
 
     # the texts of the candidates only

@@ -94,6 +94,19 @@ def test_banded_edit_distance():
         assert all(line_dedup.within(a, b, k) == (edit_distance(a, b) <= k) for k in range(4))
 
 
+def test_byte_counts_rule_out_no_near_line():
+    r = random.Random(5)
+    count = lambda text: np.array([np.sum(line_dedup.BINS[np.frombuffer(text, dtype=np.uint8)], dtype=np.uint64)]).view(np.int64)
+    for _ in range(2000):
+        a = bytes(r.choices(b"abpqrz\xff", k=30))
+        b = bytearray(a)
+        for _ in range(r.randrange(5)):
+            at = r.randrange(len(b))
+            b[at : at + r.randrange(2)] = bytes(r.choices(b"abpqrz\xff", k=r.randrange(2)))
+        assert line_dedup._may_be_near(count(a), count(bytes(b)), 2)[0] or not line_dedup.within(a, bytes(b), 2)
+    assert not line_dedup._may_be_near(count(b"a" * 30), count(b"b" * 30), 2)[0]
+
+
 def test_repeated_lines(spark):
     r = random.Random(2)
     base = ["".join(r.choice("abcdefgh ") for _ in range(n)) for n in (30, 31, 45, 60, 33)]
