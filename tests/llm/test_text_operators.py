@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedforge.llm import decontamination, line_dedup, mixing, ngram_join, substring_dedup, suffix_array_dedup, suffix_tree_lm, token_counts, toxicity, vector_search
