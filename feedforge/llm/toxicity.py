@@ -78,8 +78,8 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Lexi
     picked = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     folded = F.translate(F.lower(F.coalesce("text", F.lit(""))), LOOKALIKES, LETTERS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text", F.split(folded, r"\P{L}+").alias("words"))
-    sample = sample.dropDuplicates(["text", "toxic"])
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text").distinct()
+    sample = sample.withColumn("words", F.split(folded, r"\P{L}+"))
     n = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not n.get(1) or not n.get(0):
         return Lexicon()
