@@ -59,8 +59,12 @@ def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     In a large group of near copies almost all pairs are alike, and a few of
     them connect it. So each class is first compared with one other that shares a
-    prefix token, in each of ``HUBS`` passes with the next that most can agree on.
+    prefix token, in each of ``HUBS`` passes with the next that most can agree on;
+    first with the one that has the least of its own, as it is the likest to all.
     Then all pairs that the links found so far don't connect are compared.
+
+    ``left`` counts a class's shingles from a token on, rare ones first. The first token
+    that a pair has in common must leave both enough for a link, or the pair can't be one.
     """
     links = None
     for hub in range(HUBS + 1):
@@ -69,20 +73,22 @@ def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         else:
             roots = components(links).withColumnRenamed("node", "class")
             rooted = near.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+        own = 1 - F.col("shared") / F.col("size") if hub == 0 else F.lit(0.0)
+        rooted = rooted.withColumn("turn", F.struct(own.alias("own"), F.xxhash64("class", F.lit(hub)).alias("by")))
         # tokens whose holders are all connected have nothing left to compare
-        tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by(F.struct("class", "size", "root"), F.xxhash64("class", F.lit(hub))).alias("hub"))
+        tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by(F.struct("class", "size", "left", "root", "turn"), "turn").alias("hub"))
         tokens = tokens.filter("low <> high")
         if hub < HUBS:
             other = tokens.select("token", "hub.*")
         else:
             rooted = rooted.join(tokens.select("token"), "token", "left_semi")
             other = rooted
-        fits = f"a.token = b.token and a.root <> b.root and 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
+        fits = f"a.token = b.token and a.root <> b.root and {100 + percent} * least(a.left, b.left) >= {percent} * (a.size + b.size)"
         if hub == HUBS:
             fits += " and a.class < b.class"
-        met = rooted.alias("a").join(other.alias("b"), F.expr(fits)).select("a.class", F.col("b.class").alias("other"))
+        met = rooted.alias("a").join(other.alias("b"), F.expr(fits)).select("a.class", F.col("b.class").alias("other"), "b.turn")
         if hub < HUBS:
-            met = met.groupBy("class").agg(F.min_by("other", F.xxhash64("other", F.lit(hub))).alias("other"))
+            met = met.groupBy("class").agg(F.min_by("other", "turn").alias("other"))
         pairs = met.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
         both = pairs.join(sets.alias("x"), F.expr("a = x.class")).join(sets.alias("y"), F.expr("b = y.class"))
         both = both.filter("arrays_overlap(x.prefix1, y.prefix1) and arrays_overlap(x.prefix2, y.prefix2)")
@@ -163,7 +169,8 @@ def link(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFra
     counted = posted.groupBy("bucket").applyInArrow(count, arrays("values", "owners", "sizes", "holders"))
     sets = counted.groupBy("bucket").applyInArrow(gather, "class long, size long, " + ", ".join(f"{c} array<long>" for c in lists)).checkpoint()
 
-    near = sets.select("class", "size", F.explode("prefix0").alias("token")).checkpoint()
+    near = sets.select("class", "size", F.size("tokens").alias("shared"), F.posexplode("prefix0").alias("place", "token"))
+    near = near.withColumn("left", F.col("shared") - F.col("place")).drop("place").checkpoint()
     links = _links(near, sets, percent)
     roots = components(links)
     least = classes.filter("class is not null").groupBy("class").agg(F.min("id").alias("least"))
