@@ -171,14 +171,15 @@ def tracking_file_job(files: DataFrame, out: str) -> None:
         )
 
 
-def republish_job(files: DataFrame, out: str, batch_id: int, fmt: str = "text") -> None:
+def republish_job(files: DataFrame, out: str, batch_id: int, fmt: str = "text", broker: str | None = None, options: dict[str, str] | None = None) -> None:
     """One pass over export files: publish each booking record as one
     message (text form, or a booking document with ``fmt='xml'``).
     ``batch_id`` names the pass: another one adds messages, the same one
-    replaces its own."""
+    replaces its own. ``broker`` and ``options`` are those of
+    :func:`publish_batch`; a broker keeps what an earlier pass sent."""
     recs = tr.file_records(files).filter(F.col("_b").isNotNull())
     render = tr.booking_xml if fmt == "xml" else tr.booking_text
-    publish_batch(recs.select(render(F.col("_b")).alias("value")), out, "bookings_text_topic", batch_id)
+    publish_batch(recs.select(render(F.col("_b")).alias("value")), out, "bookings_text_topic", batch_id, broker, options)
 
 
 # --- navigation and categories --------------------------------------------------

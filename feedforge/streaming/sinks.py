@@ -31,13 +31,17 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int, scope: str
     df.write.mode("overwrite").format(fmt).save(batch_path(root, table, batch_id, scope))
 
 
-def publish_batch(df: DataFrame, root: str, topic: str, batch_id: int) -> None:
+def publish_batch(df: DataFrame, root: str, topic: str, batch_id: int, broker: str | None = None, options: dict[str, str] | None = None) -> None:
     """Publish a string column ``value`` as one message per row.
 
-    Messages land as text files in ``<root>/<topic>/batch_id=N``; with a
-    broker connector installed the same frame can be written with
-    ``format('kafka')`` instead."""
-    df.select("value").write.mode("overwrite").text(batch_path(root, topic, batch_id))
+    Messages land as Parquet rows in ``<root>/<topic>/batch_id=N``, so line
+    breaks in them are kept. With ``broker``, the name of an installed
+    connector's format (for example ``kafka``), they go there with its
+    ``options`` instead."""
+    if broker:
+        df.select("value").write.format(broker).options(**{"topic": topic, **(options or {})}).mode("append").save()
+    else:
+        write_batch(df.select("value"), root, topic, batch_id)
 
 
 def read_sink(spark: SparkSession, root: str, table: str, schema: StructType, scope: str | None = None) -> DataFrame:
@@ -59,7 +63,7 @@ def read_messages_sink(spark: SparkSession, root: str, topic: str) -> DataFrame:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], "value string")
-    return spark.read.text(path).select("value")
+    return spark.read.schema("value string").parquet(path)
 
 
 def upsert_writer(root: str, table: str) -> Callable[[DataFrame, int], None]:
