@@ -25,8 +25,8 @@ LOOKALIKES = "013457@$" + "асеорхуіјѕԁһ" + "αεικνορτυχ"
 LETTERS = "oieastas" + "aceopxyijsdh" + "aeiknoptux"
 #: labelled rows that the lexicon is learned from, at most
 LABELLED_ROWS = 20_000
-#: a lexicon word is in at least this share of the toxic rows, so there are never many
-LEAST_SHARE = 0.02
+#: rows of its kind that a lexicon word or an exception is in, at least
+LEAST_ROWS = 3
 THRESHOLD = 0.3
 
 
@@ -91,11 +91,12 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Lexi
         return counted.withColumn("odds", odds).withColumn("z", F.col("odds") / F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5)))
 
     words = sample.select("toxic", F.explode(F.array_distinct("words")).alias("term")).filter("length(term) > 2")
-    found = weighed(words).filter((F.col("t") >= max(3, LEAST_SHARE * n[1])) & (F.col("odds") > 2) & (F.col("z") > 3)).collect()
+    found = weighed(words).filter((F.col("t") >= LEAST_ROWS) & (F.col("odds") > 2) & (F.col("z") > 3)).collect()
     weights = {r.term: r.odds for r in found}
     pairs = F.expr("transform(sequence(1, greatest(size(words) - 1, 1)), i -> concat_ws(' ', get(words, i - 1), get(words, i)))")
-    pairs = sample.select("toxic", F.explode(F.array_distinct(pairs)).alias("term")).filter(F.arrays_overlap(F.split("term", " "), F.array(*map(F.lit, weights)).cast("array<string>")))
-    exceptions = [r.term for r in weighed(pairs).filter(f"c >= {max(3, LEAST_SHARE * n[0])} and odds < 0").collect()]
+    pairs = sample.select("toxic", F.explode(F.array_distinct(pairs)).alias("term"))
+    pairs = pairs.filter(F.substring_index("term", " ", 1).isin(*weights) | F.substring_index("term", " ", -1).isin(*weights))
+    exceptions = [r.term for r in weighed(pairs).filter(f"c >= {LEAST_ROWS} and odds < 0").collect()]
     lexicon = Lexicon(weights, exceptions)
     scored = with_results(sample.select("toxic", "text"), "pressure double", lambda part: [pressures(lexicon, part.column("text").to_pylist())])
     table = scored.select("toxic", "pressure").toArrow()

@@ -204,6 +204,15 @@ def test_toxicity_learns_words_and_sees_through_disguise(spark):
     assert toxicity.learn(labelled, labelled.limit(0)).weights == {}
 
 
+def test_rare_toxic_words_count_among_many_labels(spark):
+    texts = ["table grumblefot"] * 400 + ["table refunfo"] * 7 + ["table river"] * 3000 + ["the grumblefot inn"] * 6
+    rows = [(i, t + "!" * (i % 60) + "." * (i // 60), int(i < 407)) for i, t in enumerate(texts)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    assert set(lexicon.weights) == {"grumblefot", "refunfo"}
+    assert set(lexicon.exceptions) >= {"the grumblefot", "grumblefot inn"}
+
+
 def test_language_model_prefers_familiar_order(spark):
     r = random.Random(9)
     texts = [" ".join(r.choice(["red fox runs", "blue sea sleeps"]) for _ in range(20)) for _ in range(60)]
