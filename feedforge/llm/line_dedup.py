@@ -1,6 +1,6 @@
-"""Line deduplication: drop lines that almost equal an earlier line.
+"""Line deduplication: drop lines that equal or almost equal an earlier line.
 
-Cut a line into ``edits + 1`` segments: another line within that many edits
+Equal lines meet by their hash. For the others, cut a line into ``edits + 1`` segments: another line within that many edits
 still has one of them unchanged, at nearly the same place. So each line looks up,
 for every length that a partner can have, the few substrings that could be such
 a segment, and candidates whose bytes are similar enough in number are verified with a banded,
@@ -22,7 +22,8 @@ from ..session import ensure_checkpoint_dir
 from .buckets import bucket_count, columns, deal, run_starts
 from .flat import BYTE_CODES, Words, covered, free_name, mix, order_id, per_text, prefix, slices, span_hash, strings, with_results
 
-EDITS, LEAST_BYTES = 2, 30
+#: edits between two lines at most, and bytes of the shorter one that each edit takes
+EDITS, BYTES_PER_EDIT = 2, 15
 NOT_BREAK = np.array([b != 10 for b in range(256)])
 #: pairs of lines that a task looks at together
 PAIRS = 1 << 20
@@ -60,7 +61,7 @@ def within(a: bytes, b: bytes, edits: int) -> bool:
     return bool(reach[edits] >> (len(b) - len(a) + edits) & 1)
 
 
-def _may_be_near(a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
+def _may_be_near(a: np.ndarray, b: np.ndarray, edits: int | np.ndarray) -> np.ndarray:
     """Which lines with these byte counts (sums of ``BINS``) can be within the edits:
     each edit changes two bins by one at most. Tells nothing apart beyond 7 edits."""
     left, total = a - b, np.zeros(len(a), dtype=np.int64)
@@ -71,9 +72,10 @@ def _may_be_near(a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
     return (total <= 2 * edits) | (edits > 7)
 
 
-def _keys(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+def _keys(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray, edits: int, most: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Segments that each line offers, and substrings it looks up in lines as long or shorter:
-    the lines concerned, the hashes and whether they are look-ups."""
+    the lines concerned, the hashes and whether they are look-ups. Only for pairs whose shorter
+    line is long enough for ``edits`` and has less than ``most`` bytes."""
     parts = edits + 1
     for gap in range(-1, edits + 1):
         length = sizes - max(gap, 0)
@@ -85,7 +87,7 @@ def _keys(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray, edits: int) -
             shifts = [0] if gap < 0 else range(max(-i, gap - (edits - i)), min(i, gap + edits - i) + 1)
             for shift in shifts:
                 at = begin + shift
-                fits = np.flatnonzero((length >= LEAST_BYTES) & (at >= 0) & (at + size <= sizes))
+                fits = np.flatnonzero((length >= edits * BYTES_PER_EDIT) & (length < most) & (at >= 0) & (at + size <= sizes))
                 first = (starts + at)[fits]
                 salt = mix((length[fits] * parts + i).astype(np.uint64))
                 yield fits, span_hash(sums, first, first + size[fits]) ^ salt, gap >= 0
@@ -95,10 +97,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs(doc_id, text, ...)`` with ``kept``, the text without repeated lines, ``n_lines``
     and ``n_removed``.
 
-    A line of ``LEAST_BYTES`` bytes (UTF-8) or more goes when a line within ``edits`` byte edits of
-    it stands in a document with a smaller ``doc_id``, or earlier in the same one; lines are judged
-    on the input. Shorter lines stay: headings and brackets recur by nature. Lines end at line feeds, and
-    empty ones don't count. Null texts keep an empty text. A document without an id comes after all
+    A line goes when an equal or almost equal one stands in a document with a smaller ``doc_id``, or
+    earlier in the same one; lines are judged on the input. Lines almost equal each other within
+    ``edits`` byte edits (UTF-8), and one edit for every ``BYTES_PER_EDIT`` bytes of the shorter one:
+    in short lines, an edit makes another word. Lines end at line feeds, and empty ones don't count. Null texts keep an empty text. A document without an id comes after all
     others. New columns replace columns of the same names.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -107,36 +109,40 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     docs = docs.withColumn(key, order_id())
     texts = docs.select(F.col(key).alias("id"), "text")
 
-    def long_lines(part: pa.RecordBatch):
+    def hashed_lines(part: pa.RecordBatch):
         lines = Words(part.column("text"), NOT_BREAK)
-        long = lines.ends - lines.starts >= LEAST_BYTES
         sums = prefix(BYTE_CODES[lines.data])
-        starts, ends, text = lines.starts[long], lines.ends[long], lines.texts()[long]
-        return lines, sums, starts, ends, text, span_hash(sums, starts, ends).view(np.int64)
+        return lines, sums, span_hash(sums, lines.starts, lines.ends).view(np.int64)
 
     def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            lines, _, starts, _, text, digest = long_lines(part)
-            yield pa.RecordBatch.from_arrays([pa.array(digest), part.column("id").take(pa.array(text)), pa.array(starts - lines.offsets[text])], ["line", "id", "place"])
+            lines, _, digest = hashed_lines(part)
+            text = lines.texts()
+            yield pa.RecordBatch.from_arrays([pa.array(digest), part.column("id").take(pa.array(text)), pa.array(lines.starts - lines.offsets[text])], ["line", "id", "place"])
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            lines, sums, starts, ends, _, digest = long_lines(part)
+            lines, sums, digest = hashed_lines(part)
             once = np.unique(digest, return_index=True)[1]
-            starts, sizes, digest = starts[once], (ends - starts)[once], digest[once]
+            starts, sizes, digest = lines.starts[once], (lines.ends - lines.starts)[once], digest[once]
             bins = np.append(np.uint64(0), np.cumsum(BINS[lines.data]))
             bins = (bins[starts + sizes] - bins[starts]).view(np.int64)
-            found = list(_keys(sums, starts, sizes, edits))
+            # look-ups carry the edits they allow
+            found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64), 0)]
+            for e in range(1, edits + 1):
+                most = (e + 1) * BYTES_PER_EDIT if e < edits else np.inf
+                found += [(at, keys, e * ask) for at, keys, ask in _keys(sums, starts, sizes, e, most)]
             which, keys = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-            asks = np.repeat([int(f[2]) for f in found], [len(f[0]) for f in found])
+            asks = np.repeat([f[2] for f in found], [len(f[0]) for f in found])
             yield deal(keys % np.uint64(n), keys=keys, lines=digest[which], bins=bins[which], asks=asks)
 
     def meet(group: pa.Table) -> pa.Table:
         k, line, bins, asks = columns(group, "keys", "lines", "bins", "asks")
         order = np.lexsort((line, asks, k))
         order = order[run_starts(k[order], asks[order], line[order])]
-        k, line, bins, asks = k[order], line[order], bins[order], asks[order].astype(bool)
-        own, theirs, their_bins, mine, my_bins = k[~asks], line[~asks], bins[~asks], line[asks], bins[asks]
+        k, line, bins, allowed = k[order], line[order], bins[order], asks[order]
+        asks = allowed > 0
+        own, theirs, their_bins, mine, my_bins, allowed = k[~asks], line[~asks], bins[~asks], line[asks], bins[asks], allowed[asks]
         low, high = np.searchsorted(own, k[asks], "left"), np.searchsorted(own, k[asks], "right")
         ends = np.cumsum(high - low)
         cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + PAIRS, PAIRS))) if len(ends) else []
@@ -145,7 +151,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
             many = (high - low)[i:j]
             asking = np.repeat(np.arange(i, j), many)
             at = np.arange(many.sum()) + np.repeat(low[i:j] - (np.cumsum(many) - many), many)
-            near = (mine[asking] != theirs[at]) & _may_be_near(my_bins[asking], their_bins[at], edits)
+            near = (mine[asking] != theirs[at]) & _may_be_near(my_bins[asking], their_bins[at], allowed[asking])
             found.append(np.sort([mine[asking[near]], theirs[at[near]]], axis=0))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b}).group_by(["a", "b"]).aggregate([])
@@ -165,7 +171,8 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within(x.encode(), y.encode(), edits) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            both = [(x.encode(), y.encode()) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            near = [within(x, y, min(edits, len(x) // BYTES_PER_EDIT, len(y) // BYTES_PER_EDIT)) for x, y in both]
             yield batch.select(["a", "b"]).filter(pa.array(near, type=pa.bool_()))
 
     near = both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long").checkpoint()

@@ -110,16 +110,17 @@ def test_byte_counts_rule_out_no_near_line():
 
 def test_repeated_lines(spark):
     r = random.Random(2)
-    base = ["".join(r.choice("abcdefgh ") for _ in range(n)) for n in (30, 31, 45, 60, 33)]
+    base = ["".join(r.choice("abcdefgh ") for _ in range(n)) for n in (30, 31, 45, 60, 33, 15, 17, 22, 29)]
     edited = [b[:k] + "Z" + b[k + drop :] for b in base for k, drop in ((0, 0), (9, 1), (20, 2), (len(b), 0))]
-    lines = [*base, *edited, "short", "short", "", "é" * 20]
-    rows = [(i, "\n".join(r.sample(lines, 4))) for i in range(25)] + [(90, None), (91, "")]
+    short = ["}", "ab", "ac", "All rights reserved", "b" * 14, "b" * 13 + "c"]
+    lines = [*base, *edited, *short, "short", "short", "", "é" * 20]
+    rows = [(i, "\n".join(r.sample(lines, 4))) for i in range(40)] + [(90, None), (91, "")]
     seen, expected = [], {}
     for i, text in rows:
         own = [x for x in (text or "").split("\n") if x]
         gone = 0
         for x in own:
-            gone += len(x.encode()) >= 30 and any(edit_distance(x.encode(), y.encode()) <= 2 for y in seen)
+            gone += any(edit_distance(x.encode(), y.encode()) <= min(2, len(x.encode()) // 15, len(y.encode()) // 15) for y in seen)
             seen.append(x)
         expected[i] = (len(own), gone)
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
