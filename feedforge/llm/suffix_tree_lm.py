@@ -8,6 +8,10 @@ probability is the product over its words and its end, each given the
 longest kept suffix of the words before it. At the root stand the word
 frequencies, one of them for all unknown words; they also serve as the
 base to compare with.
+
+The tree is a table that grows with the texts: each word sequence has a
+weight, such that the weights of all sequences in a text add up to what
+the tree gains over the word frequencies. Texts meet it in buckets.
 """
 
 from __future__ import annotations
@@ -23,14 +27,14 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from .buckets import bucket_count, columns, deal, run_starts
-from .flat import Words, mix, per_text, slices, with_results
+from .flat import Words, free_name, mix, per_text, prefix, slices, span_hash, with_results
 
-#: Words in a context. ID_BITS hold the number of a frequent word.
-DEPTH, ID_BITS = 2, 18
-#: Words with at least this share of all tokens are in a table that every task holds; others have no contexts.
+#: Words in a context
+DEPTH = 2
+#: Words and sequences with at least this share of all tokens are in a table that every task holds; others meet in buckets.
 FREQUENT = 1e-5
-#: The tree counts word sequences with this share of all tokens or more, so there are 1 / LEAST_SHARE of a length at most.
-LEAST_SHARE = 1e-6
+#: The tree has the word sequences seen this often or more
+LEAST_COUNT = 2
 #: Divergence, in nats over all occurrences, that keeps a context; and what smoothing takes from each count
 DIVERGENCE, DISCOUNT = 3.0, 0.6
 
@@ -38,100 +42,103 @@ DIVERGENCE, DISCOUNT = 3.0, 0.6
 @dataclass
 class Frequencies:
     """Hashes and counts of the frequent words, the text's end (``END``) among
-    them, and the numbers of all tokens, distinct tokens and texts."""
+    them, the numbers of all tokens, distinct tokens and texts, and the table
+    ``every(word, count)`` of all words and the end."""
 
     words: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
     texts: int
+    every: DataFrame
+
 
-    def log_base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log((counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
+@dataclass
+class SuffixTree:
+    """``weights(key, weight)`` of word sequences by their hash; those of frequent ones,
+    zeros too, are in ``keys`` (sorted) and ``values`` instead."""
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each frequent word, from 1; 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(hashes), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
+    weights: DataFrame
+    keys: np.ndarray
+    values: np.ndarray
 
 
 END = np.uint64(10)
 
 
-def _sequences(column: pa.Array, known: Frequencies) -> tuple[np.ndarray, np.ndarray]:
-    """For each word and end, its number after those of the DEPTH tokens before
-    it, as one integer; and where each text begins. An end stands before each text, too."""
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words, with an end before and after them, and the text of each."""
     words = Words(column, lower=True)
-    n = len(words.counts)
-    numbers = np.full(len(words.starts) + n + 1, known.find(np.array([END]))[0])
-    numbers[np.arange(len(words.starts)) + words.texts() + 1] = known.find(words.hashes())
-    first = words.first + np.arange(n + 1)
-    keys = numbers[1:].copy()
-    before = np.arange(len(keys)) - np.repeat(first[:-1], np.diff(first))  # tokens before it in its text
-    for back in range(1, DEPTH + 1):
-        keys[back - 1 :] |= np.where(before[back - 1 :] >= back - 1, numbers[: len(keys) - back + 1], 0) << (ID_BITS * back)
-    return keys, first
+    text = np.repeat(np.arange(len(words.counts)), words.counts + 2)
+    tokens = np.full(len(text), END)
+    tokens[np.arange(len(words.starts)) + 2 * words.texts() + 1] = words.hashes()
+    return tokens, text
 
 
-class SuffixTree:
-    """Kept contexts with the probabilities of the words seen after them."""
-
-    def __init__(self, known: Frequencies, keys: dict[int, np.ndarray], counts: dict[int, np.ndarray]):
-        """``keys`` and ``counts`` of sequences by length, sorted by key."""
-        self.known, self.levels = known, []
-        self.root = np.concatenate([[0.0], known.log_base(known.counts)])
-        ids = (1 << ID_BITS) - 1
-        sizes = np.concatenate([[0], known.counts])  # of contexts one word long
-        for depth in range(1, DEPTH + 1):
-            own, n = keys[depth + 1], counts[depth + 1]
-            contexts, start, state = np.unique(own >> ID_BITS, return_index=True, return_inverse=True)
-            total = (sizes[contexts] if depth == 1 else counts[depth][np.searchsorted(keys[depth], contexts)]).astype(float)
-            below = self.gains(own) + self.root[own & ids]
-            # words not seen here share the rest in proportion to what the suffix gives them
-            rest = 1 - np.bincount(state, weights=n - DISCOUNT, minlength=len(total)) / total
-            free = np.maximum(1 - np.bincount(state, weights=np.exp(below), minlength=len(total)), 1e-9)
-            value = np.log((n - DISCOUNT) / total[state])
-            unseen = np.log(np.maximum(rest, 1e-9) / free)
-            others = total - np.bincount(state, weights=n, minlength=len(total))
-            kept = np.bincount(state, weights=n * (value - below), minlength=len(total)) + others * unseen >= DIVERGENCE
-            mine = kept[state]
-            self.levels.append((contexts[kept], unseen[kept], own[mine], (value - self.root[own & ids])[mine]))
-
-    def gains(self, keys: np.ndarray) -> np.ndarray:
-        """By how much the longest kept context raises each log probability over the root's."""
-        out = np.zeros(len(keys))
-        for depth, (contexts, unseen, own, value) in enumerate(self.levels, 1):
-            if len(contexts):
-                key = keys & ((1 << ID_BITS * (depth + 1)) - 1)
-                state = np.minimum(np.searchsorted(contexts, key >> ID_BITS), len(contexts) - 1)
-                kept = np.flatnonzero(contexts[state] == key >> ID_BITS)
-                at = np.minimum(np.searchsorted(own, key[kept]), len(own) - 1)
-                out[kept] = np.where(own[at] == key[kept], value[at], out[kept] + unseen[state[kept]])
-        return out
+def _sequences(tokens: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 to DEPTH + 1, where sequences within one text begin, and their
+    hashes. The end after a text is no sequence of its own."""
+    sums = prefix(tokens)
+    for length in range(1, DEPTH + 2):
+        span = max(length, 2) - 1
+        at = np.flatnonzero(text[:-span] == text[span:])
+        yield at, tokens[at] if length == 1 else span_hash(sums, at, at + length)
 
 
 def train(docs: DataFrame, known: Frequencies) -> SuffixTree:
-    """The tree of all texts of ``docs(text)``."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-    ids = (1 << ID_BITS) - 1
+    """The tree of all texts of ``docs(text)``, whose word frequencies are ``known``."""
+    n = bucket_count(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            keys, _ = _sequences(part.column("text"), shared.value)
-            for length in range(2, DEPTH + 2):
-                own = keys & ((1 << ID_BITS * length) - 1)
-                whole = np.all([own >> (ID_BITS * i) & ids for i in range(length)], axis=0)
-                own, n = np.unique(own[whole], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), length)), pa.array(own), pa.array(n)], ["length", "key", "n"])
+            tokens, text = _tokens(part.column("text"))
+            shorter = tokens
+            for length, (at, keys) in enumerate(_sequences(tokens, text), 1):
+                if length > 1:
+                    own, first, times = np.unique(keys, return_index=True, return_counts=True)
+                    first = at[first]
+                    dealt = deal(own % np.uint64(n), keys=own, contexts=shorter[first], suffixes=shorter[first + 1], times=times.astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(dealt.num_rows, length)), *dealt.columns], ["length", *dealt.schema.names])
+                    shorter = np.zeros(len(tokens), dtype=np.uint64)
+                    shorter[at] = keys
 
-    counted = docs.select("text").mapInArrow(count, "length long, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n"))
-    table = counted.filter(F.col("n") >= max(2.0, known.tokens * LEAST_SHARE)).toArrow()
-    length, key, n = (table[c].to_numpy() for c in ("length", "key", "n"))
-    by = {i: np.flatnonzero(length == i) for i in range(2, DEPTH + 2)}
-    by = {i: at[np.argsort(key[at])] for i, at in by.items()}
-    return SuffixTree(known, {i: key[at] for i, at in by.items()}, {i: n[at] for i, at in by.items()})
+    def add(group: pa.Table) -> pa.Table:
+        keys, contexts, suffixes, times = columns(group, "keys", "contexts", "suffixes", "times")
+        own, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        times = np.bincount(at, weights=times, minlength=len(own)).astype(np.int64)
+        often = times >= LEAST_COUNT
+        first = first[often]
+        length = np.full(len(first), group["length"][0].as_py())
+        return pa.table({"length": length, "key": own[often], "context": contexts[first], "suffix": suffixes[first], "n": times[often]})
+
+    counted = docs.select("text").mapInArrow(count, "length long, bucket long, keys array<long>, contexts array<long>, suffixes array<long>, times array<int>")
+    counted = counted.groupBy("length", "bucket").applyInArrow(add, "length long, key long, context long, suffix long, n long").checkpoint()
+    # log_p: the log probability of a sequence's last word after the others
+    base = F.log((F.col("count") + 0.5) / (known.tokens + 0.5 * (known.distinct + 1)))
+    shorter = known.every.select(F.col("word").alias("key"), F.col("count").alias("n"), base.alias("log_p"), F.lit(0.0).alias("weight"))
+    weights = shorter.select("key", "n", "weight")
+    for length in range(2, DEPTH + 2):
+        own = counted.filter(F.col("length") == length).drop("length")
+        own = own.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+        own = own.join(shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("below")), "suffix")
+        own = own.withColumn("value", F.log((F.col("n") - DISCOUNT) / F.col("total")))
+        # words not seen here share the rest in proportion to what the suffix gives them
+        contexts = own.groupBy("context", "total").agg(
+            F.greatest(1 - F.sum(F.col("n") - DISCOUNT) / F.col("total"), F.lit(1e-9)).alias("rest"), F.greatest(1 - F.sum(F.exp("below")), F.lit(1e-9)).alias("free"),
+            F.sum(F.col("n") * (F.col("value") - F.col("below"))).alias("gain"), (F.col("total") - F.sum("n")).alias("others"),
+        )
+        contexts = contexts.withColumn("unseen", F.log(F.col("rest") / F.col("free"))).filter(F.col("gain") + F.col("others") * F.col("unseen") >= DIVERGENCE)
+        own = own.join(contexts.select("context", "unseen"), "context", "left")
+        kept = F.col("unseen").isNotNull()
+        log_p, weight = F.when(kept, F.col("value")).otherwise(F.col("below")), F.when(kept, F.col("value") - F.col("below") - F.col("unseen")).otherwise(0.0)
+        shorter = own.select("key", "n", log_p.alias("log_p"), weight.alias("weight")).checkpoint()
+        weights = weights.union(shorter.select("key", "n", "weight")).union(contexts.select("context", "total", "unseen"))
+    weights = weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")).checkpoint()
+    frequent = F.col("n") >= known.tokens * FREQUENT
+    table = weights.filter(frequent).select("key", "weight").toArrow()
+    keys, values = table["key"].to_numpy().view(np.uint64), table["weight"].to_numpy()
+    order = np.argsort(keys)
+    return SuffixTree(weights.filter(~frequent & (F.col("weight") != 0)).select("key", "weight"), keys[order], values[order])
 
 
 def _word_pairs(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -166,7 +173,8 @@ def count_words(docs: DataFrame) -> Frequencies:
     top = counts.filter(F.col("count") >= tokens * FREQUENT).toArrow()
     words = np.append(top["word"].to_numpy().view(np.uint64), END)
     order = np.argsort(words)
-    return Frequencies(words[order], np.append(top["count"].to_numpy(), texts)[order], tokens, distinct, texts)
+    every = counts.union(docs.sparkSession.range(1).select(F.lit(int(END)).cast("long"), F.lit(texts).cast("long")))
+    return Frequencies(words[order], np.append(top["count"].to_numpy(), texts)[order], tokens, distinct, texts, every)
 
 
 def word_scores(docs: DataFrame, known: Frequencies) -> DataFrame:
@@ -222,17 +230,64 @@ def word_scores(docs: DataFrame, known: Frequencies) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(look_up, part_type).groupBy("bucket").applyInArrow(sum_up, "row long, n_known long, log_counts double")
 
 
+def _look_up(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each key, 0 where it has none, and whether it has one."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys)), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    found = sorted_keys[at] == keys
+    return np.where(found, values[at], 0.0), found
+
+
 def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """``docs(text, ...)`` with ``n_tokens`` (words and the end) and ``gain``, by how much the
     text's log10 probability lies above that of its word frequencies. A null text is an
     empty one. Columns of these names are replaced."""
-    model = docs.sparkSession.sparkContext.broadcast(tree)
-
-    def run(part: pa.RecordBatch) -> list:
-        keys, first = _sequences(part.column("text"), model.value.known)
-        return [np.diff(first), per_text(model.value.gains(keys), first) / np.log(10)]
+    n = bucket_count(docs)
+    frequent = docs.sparkSession.sparkContext.broadcast((tree.keys, tree.values))
+    same, rest = free_name(docs, "same"), free_name(docs, "rest")
+    docs = docs.withColumn(same, F.xxhash64(F.coalesce("text", F.lit(""))))
+
+    def settle(part: pa.RecordBatch) -> list:
+        tokens, text = _tokens(part.column("text"))
+        gain = np.zeros(part.num_rows)
+        for at, keys in _sequences(tokens, text):
+            gain += np.bincount(text[at], weights=_look_up(*frequent.value, keys)[0], minlength=len(gain))
+        return [np.bincount(text, minlength=len(gain)) - 1, gain / np.log(10)]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            tokens, text = _tokens(part.column("text"))
+            for at, keys in _sequences(tokens, text):
+                rare = ~_look_up(*frequent.value, keys)[1]
+                yield deal(keys[rare] % np.uint64(n), keys=keys[rare], rows=part.column("row").to_numpy()[text[at[rare]]])
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            keys = part.column("key").to_numpy().view(np.uint64)
+            yield deal(keys % np.uint64(n), keys=keys, weights=part.column("weight").to_numpy())
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        (keys, rows), (own, weights) = columns(asked, "keys", "rows"), columns(held, "keys", "weights")
+        order = np.argsort(own)
+        gains, found = _look_up(own[order], weights[order], keys)
+        rows, at = np.unique(rows[found], return_inverse=True)
+        gains = np.bincount(at, weights=gains[found], minlength=len(rows)).astype(float)
+        return pa.Table.from_batches([deal(mix(rows.view(np.uint64)) % np.uint64(n), rows=rows, gains=gains)])
 
-    return with_results(docs, "n_tokens long, gain double", run)
+    def sum_up(group: pa.Table) -> pa.Table:
+        rows, gains = columns(group, "rows", "gains")
+        rows, at = np.unique(rows, return_inverse=True)
+        return pa.table({same: rows, rest: np.bincount(at, weights=gains) / np.log(10)})
+
+    asked = docs.select(F.col(same).alias("row"), "text").mapInArrow(ask, "bucket long, keys array<long>, rows array<long>")
+    held = tree.weights.mapInArrow(hold, "bucket long, keys array<long>, weights array<double>")
+    answers = asked.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(answer, "bucket long, rows array<long>, gains array<double>")
+    sums = answers.groupBy("bucket").applyInArrow(sum_up, f"{same} long, {rest} double")
+    # equal texts have asked under one number, and gain the same
+    sums = sums.join(docs.groupBy(same).count(), same).select(same, (F.col(rest) / F.col("count")).alias(rest))
+    settled = with_results(docs, "n_tokens long, gain double", settle)
+    return settled.join(sums, same, "left").withColumn("gain", F.col("gain") + F.coalesce(rest, F.lit(0.0))).drop(same, rest)
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

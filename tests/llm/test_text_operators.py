@@ -220,10 +220,53 @@ def test_language_model_prefers_familiar_order(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     known = suffix_tree_lm.count_words(docs)
     new = spark.createDataFrame([("red fox runs red fox runs",), ("fox red fox runs runs red",), ("",), (None,)], "text string")
-    gains = [r.gain for r in suffix_tree_lm.score(new, suffix_tree_lm.train(docs, known)).collect()]
+    found = {r.text: r.gain for r in suffix_tree_lm.score(new, suffix_tree_lm.train(docs, known)).collect()}
+    gains = [found[r.text] for r in new.collect()]
     assert gains[0] > 1 and gains[0] > gains[1] and gains[2] == gains[3]
 
 
+def test_language_model_equals_its_definition(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "FREQUENT", 0.03)  # some sequences are frequent, others not
+    r = random.Random(11)
+    texts = [" ".join(r.choice(["a b c", "b c a", "c d", "e", "a d e"]) for _ in range(r.randrange(9))) for _ in range(60)]
+    seen = Counter()
+    for t in texts:
+        w = ["", *t.split(), ""]
+        seen.update(tuple(w[i : i + k]) for k in (1, 2, 3) for i in range(k == 1, len(w) - k + 1))
+    tokens, distinct = (f([n for s, n in seen.items() if len(s) == 1]) for f in (sum, len))
+
+    def log_p(context, word):
+        """The log probability of the word after the longest kept suffix of the context."""
+        if not context:
+            return np.log((seen[(word,)] + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        after = {s[-1]: n for s, n in seen.items() if s[:-1] == context and n > 1}
+        below = {w: log_p(context[1:], w) for w in {*after, word}}
+        total = seen[context]
+        if not after:
+            return below[word]
+        rest = max(1 - sum(n - 0.6 for n in after.values()) / total, 1e-9)
+        unseen = np.log(rest / max(1 - sum(np.exp(below[w]) for w in after), 1e-9))
+        gain = sum(n * (np.log((n - 0.6) / total) - below[w]) for w, n in after.items()) + (total - sum(after.values())) * unseen
+        if gain < 3:
+            return below[word]
+        return np.log((after[word] - 0.6) / total) if word in after else below[word] + unseen
+
+    docs = spark.createDataFrame([(t,) for t in [*texts, "a b x c", "d d a b"]], "text string")
+    tree = suffix_tree_lm.train(docs.limit(60), suffix_tree_lm.count_words(docs.limit(60)))
+    assert len(tree.keys) and tree.weights.count()
+    for row in suffix_tree_lm.score(docs, tree).collect():
+        w = ["", *row.text.split(), ""]
+        expected = sum(log_p(tuple(w[max(0, i - 2) : i]), w[i]) - log_p((), w[i]) for i in range(1, len(w)))
+        assert row.n_tokens == len(w) - 1 and abs(row.gain - expected / np.log(10)) < 1e-6
+
+
+def test_language_model_learns_sequences_that_are_rare_in_a_large_corpus(spark):
+    docs = spark.createDataFrame([("so " * 12500 + ("zig zag" if i < 4 else ""),) for i in range(50)], "text string")
+    tree = suffix_tree_lm.train(docs, suffix_tree_lm.count_words(docs))
+    found = {r.text: r.gain for r in suffix_tree_lm.score(spark.createDataFrame([("zig zag",), ("zag zig",)], "text string"), tree).collect()}
+    assert found["zig zag"] > found["zag zig"] + 2
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert substring_dedup.remove_repeated_passages(none).count() == 0
