@@ -49,7 +49,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power(name: str, base: int, n: int) -> np.ndarray:
     """The first n powers of ``base``, kept for the worker's next slices."""
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(1 << max(20, n.bit_length()), base, dtype=np.uint64)
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)

@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from feedforge.llm import decontamination, line_dedup, mixing, ngram_join, substring_dedup, suffix_array_dedup, suffix_tree_lm, token_counts, toxicity, vector_search
+from feedforge.llm import decontamination, flat, line_dedup, mixing, ngram_join, substring_dedup, suffix_array_dedup, suffix_tree_lm, token_counts, toxicity, vector_search
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, id string, kept int, size string"
@@ -59,6 +60,12 @@ def removed(rows, units, width, joined):
     return out
 
 
+def test_first_texts_of_a_process_may_be_empty(monkeypatch):
+    monkeypatch.setattr(flat, "_powers", {})
+    words = flat.Words(pa.array([None, ""]))
+    assert len(words.hashes()) == 0 and len(words.windows(words.hashes(), 13)[0]) == 0
+
+
 def test_repeated_passages(docs, rows):
     found = result(substring_dedup.remove_repeated_passages(docs), "doc_id", "kept", "n_removed")
     assert found == removed(rows, lambda t: WORDS.findall(t or ""), 13, " ".join)
