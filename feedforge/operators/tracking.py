@@ -122,12 +122,17 @@ def tracking_rejects(df: DataFrame, value: str = "value") -> DataFrame:
 _RECORD = "(?s)<booking(?=[\\s>/])(?:[^>]*/>|[^>]*>.*?(?:</booking\\s*>|(?=<booking[\\s>/])|(?=</bookings\\s*>)|\\z))"
 
 
+# a character-data section, kept as it is, or a comment
+_COMMENT = "(?s)(<!\\[CDATA\\[.*?\\]\\]>)|<!--.*?-->"
+
+
 def file_records(files: DataFrame, content: str = "content") -> DataFrame:
     """Split export files into ``<booking>`` records and parse each one on
     its own. Adds ``record_no`` (0-based), ``record`` (its text) and
-    ``_b`` (the parsed record, null when it does not parse)."""
+    ``_b`` (the parsed record, null when it does not parse). What a comment
+    holds is no record."""
     keep = [c for c in files.columns if c != content]
-    recs = files.select(*keep, F.posexplode(F.regexp_extract_all(F.col(content), F.lit(_RECORD), 0)).alias("record_no", "record"))
+    recs = files.select(*keep, F.posexplode(F.regexp_extract_all(F.regexp_replace(content, _COMMENT, "$1"), F.lit(_RECORD), 0)).alias("record_no", "record"))
     parsed = recs.select("*", F.explode(F.array(parse_xml(F.col("record"), BOOKING_SCHEMA))).alias("_p"))
     p = F.col("_p")
     good = p.isNotNull() & p["_corrupt_record"].isNull()
@@ -136,7 +141,12 @@ def file_records(files: DataFrame, content: str = "content") -> DataFrame:
 
 def file_bookings(files: DataFrame, content: str = "content") -> DataFrame:
     """Parsed records of export files, shaped like ``tracking_bookings``."""
-    recs = file_records(files, content).filter(F.col("_b").isNotNull())
+    return record_bookings(file_records(files, content))
+
+
+def record_bookings(records: DataFrame) -> DataFrame:
+    """The records of :func:`file_records` that parse, shaped like ``tracking_bookings``."""
+    recs = records.filter(F.col("_b").isNotNull())
     keep = [c for c in recs.columns if c not in ("record", "_b")]
     return recs.select(
         *keep,
@@ -150,7 +160,11 @@ def file_bookings(files: DataFrame, content: str = "content") -> DataFrame:
 
 def file_rejects(files: DataFrame, content: str = "content") -> DataFrame:
     """Records of export files that do not parse or lack a history wrapper."""
-    recs = file_records(files, content)
+    return record_rejects(file_records(files, content))
+
+
+def record_rejects(recs: DataFrame) -> DataFrame:
+    """Those of :func:`file_records` that do not parse or lack a history wrapper."""
     keep = [c for c in recs.columns if c not in ("record", "_b")]
     reason = F.when(F.col("_b").isNull(), F.lit("record is not well-formed XML")).when(
         F.col("_b")["trackingHistories"].isNull(), F.lit("booking has no trackingHistories element")

@@ -10,9 +10,11 @@ used wherever no connector is installed.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 MESSAGE_SCHEMA = "msg_id bigint, publish_time timestamp, value string"
 TRACKING_FILES_SCHEMA = "path string, modified timestamp, content string"
@@ -86,19 +88,35 @@ def stream_broker(spark: SparkSession, fmt: str, options: dict[str, str]) -> Dat
     return raw.select("msg_id", "publish_time", F.col("value").cast("string").alias("value"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of text files, with the file name."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, modified, length)`` of every file in a folder and the folders below it. A scan passes
+    over empty files, so these come from the list of names, with 1970 as the time of change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    known = files.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").toDF("path", "modified", "length")
+    names = spark.createDataFrame([(re.sub("^(\\w+):///", "\\1:/", name),) for name in files.inputFiles()], "path string")
+    return names.join(known, "path", "left").select("path", F.coalesce("modified", F.timestamp_seconds(F.lit(0))).alias("modified"), F.coalesce("length", F.lit(0)).alias("length"))
 
 
-def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema: str) -> DataFrame:
-    """One row per ``row_tag`` element of XML files, parsed with ``schema``."""
-    return (
-        spark.read.format("xml")
-        .option("rowTag", row_tag)
-        .option("ignoreSurroundingSpaces", "false")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .schema(schema)
-        .load(path)
+def _read_text(spark: SparkSession, folder: str, paths: list[str] | None, **options: str) -> DataFrame:
+    text = spark.read.options(recursiveFileLookup="true", **options).text(folder)
+    return text if paths is None else text.filter(F.col("_metadata.file_path").isin(paths))
+
+
+def read_documents(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
+    """``(path, content)`` of the files in a folder, or only of those in ``paths``."""
+    return _read_text(spark, folder, paths, wholetext="true").select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+
+
+def read_lines(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
+    """``(file_name, line_no, line)`` of the text files in a folder, or only of those in ``paths``.
+
+    Only a line feed ends a line. Large files are read in blocks by several tasks: a line's number
+    is its place in its block, after the lines of the file's earlier blocks."""
+    text = _read_text(spark, folder, paths, lineSep="\n")
+    rows = text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")
     )
+    blocks = rows.groupBy("file_name", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return rows.join(blocks, ["file_name", "_block"]).select("file_name", (F.col("_at") + F.col("_shift")).alias("line_no"), "line")

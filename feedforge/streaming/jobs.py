@@ -17,9 +17,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..operators import categories as cat
 from ..operators import manifests as mf
@@ -29,8 +30,8 @@ from ..operators import shipments as sh
 from ..operators import tracking as tr
 from ..operators.quality import REJECT
 from ..operators.windows import sliding_windows, tumbling_windows
-from ..sources.feeds import spread
-from .sinks import publish_batch, write_batch
+from ..sources.feeds import list_files, read_documents, read_lines, spread
+from .sinks import file_key, publish_batch, read_sink, replace_file_rows, write_batch
 
 DRAIN = {"availableNow": True}
 
@@ -153,22 +154,73 @@ def tracking_stream_job(stream: DataFrame, out: str, checkpoint: str, trigger: d
     return _start(windowed, handle, checkpoint, trigger, "tracking_stream_job")
 
 
-def tracking_file_job(files: DataFrame, out: str) -> None:
+def _record_loads(feed: str, loaded: DataFrame, rows: DataFrame, rejects: DataFrame, out: str) -> None:
+    """Note in the ledger what each file of ``loaded(path, modified, length)`` gave, in place of its earlier entry."""
+    one = lambda df, row, reject: df.select("path", F.lit(row).alias("row"), F.lit(reject).alias("reject"))
+    counts = one(rows, 1, 0).unionByName(one(rejects, 0, 1)).groupBy("path").agg(F.sum("row").alias("rows_loaded"), F.sum("reject").alias("rejects"))
+    entries = loaded.join(counts, "path", "left").select(
+        file_key(F.col("path")).alias("batch_id"), "path", F.lit(feed).alias("feed"), "modified", "length", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_loaded", "rejects")]
+    )
+    entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/ledger")
+
+
+def tracking_file_job(files: DataFrame, out: str, loaded: DataFrame | None = None) -> None:
     """Load export files (``path``, ``content``) into the shared tracking
-    table, scope ``files``. Each file's rows go to a folder named by a
-    hash of its path (in place of a batch number) and overwrite it, so loading a file again replaces
-    its rows instead of adding them."""
-    keyed = files.withColumn("batch_id", F.sha2(F.col("path"), 256).substr(1, 16))
-    bookings = tr.file_bookings(keyed)
-    rows = tr.tracking_history(bookings, ["batch_id"])
-    rejects = tr.file_rejects(keyed).select("batch_id", "path", "record_no", "value", REJECT)
-    for table, df in (("tracking", rows), ("rejects", rejects)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{out}/{table}/job=files")
-        )
+    table, scope ``files``, their bad records into the rejects, and what each gave into the ledger. Each file's rows go to a folder
+    of its own, so loading a file again replaces its rows instead of adding them. ``loaded(path, modified, length)``
+    describes the files where they were read from a folder."""
+    if loaded is None:
+        loaded = files.select("path", F.lit(None).cast("timestamp").alias("modified"), F.octet_length("content").cast("long").alias("length"))
+    keys = loaded.select(file_key(F.col("path")).alias("batch_id"))
+    records = _persisted(tr.file_records(files.select("path", "content", file_key(F.col("path")).alias("batch_id"))))
+    rows = tr.tracking_history(tr.record_bookings(records), ["batch_id", "path"])
+    rejects = tr.record_rejects(records).select("batch_id", "path", "record_no", "value", REJECT)
+    replace_file_rows(rows.drop("path"), keys, f"{out}/tracking/job=files")
+    replace_file_rows(rejects, keys, f"{out}/rejects/job=files")
+    _record_loads("tracking", loaded, rows, rejects, out)
+    records.unpersist()
+
+
+def category_file_job(lines: DataFrame, out: str, loaded: DataFrame, delimiter: str = ";") -> None:
+    """Load the lines (``file_name``, ``line_no``, ``line``) of the files in ``loaded(path, modified, length)`` into the
+    categories table and its rejects, scope ``files``, and what each gave into the ledger, in place of what
+    the same files gave before."""
+    keys = loaded.select(file_key(F.col("path")).alias("batch_id"))
+    parsed = _persisted(cat.categories(lines.withColumn("batch_id", file_key(F.col("file_name"))).withColumn("path", F.col("file_name")), delimiter))
+    rows, rejects = parsed.filter(F.col(REJECT).isNull()), parsed.filter(F.col(REJECT).isNotNull())
+    replace_file_rows(rows.select("batch_id", "file_name", *cat.CATEGORIES.columns), keys, f"{out}/categories/job=files")
+    replace_file_rows(rejects.select("batch_id", "file_name", "line_no", "line", REJECT), keys, f"{out}/category_rejects/job=files")
+    _record_loads("categories", loaded, rows, rejects, out)
+    parsed.unpersist()
+
+
+LEDGER_SCHEMA = "path string, feed string, modified timestamp, length long, rows_loaded long, rejects long"
+
+
+def load_exports(spark: SparkSession, tracking: str, categories: str, out: str) -> DataFrame:
+    """Load the files lying in two drop folders, tracking exports and category feeds, each once, and return
+    the ledger: a row for each file with its ``rows_loaded`` and ``rejects``.
+
+    A file counts as new when the ledger does not hold it with its size and time of change. So a rerun loads
+    nothing, a late file adds its rows, and a corrected one replaces what it gave, even if that is nothing now.
+    A file enters the ledger after its rows; a run that breaks off before loads it again, to the same end.
+    Only one load may run at a time."""
+    for feed, folder in (("tracking", tracking), ("categories", categories)):
+        known = read_ledger(spark, out).filter(F.col("feed") == feed)
+        new = list_files(spark, folder).join(known, ["path", "modified", "length"], "left_anti").collect()
+        if not new:
+            continue
+        paths, loaded = [f.path for f in new], spark.createDataFrame(new, "path string, modified timestamp, length long")
+        if feed == "tracking":
+            tracking_file_job(read_documents(spark, folder, paths), out, loaded)
+        else:
+            category_file_job(read_lines(spark, folder, paths), out, loaded)
+    return read_ledger(spark, out)
+
+
+def read_ledger(spark: SparkSession, out: str) -> DataFrame:
+    """What every loaded file gave."""
+    return read_sink(spark, out, "ledger", StructType.fromDDL(LEDGER_SCHEMA))
 
 
 def republish_job(files: DataFrame, out: str, batch_id: int, fmt: str = "text", broker: str | None = None, options: dict[str, str] | None = None) -> None:

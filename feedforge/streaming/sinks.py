@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
@@ -44,13 +44,34 @@ def publish_batch(df: DataFrame, root: str, topic: str, batch_id: int, broker: s
         write_batch(df.select("value"), root, topic, batch_id)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def file_key(path: Column) -> Column:
+    """The ``batch_id`` of a file's rows: a hash of its path."""
+    return F.concat(F.lit("f"), F.sha2(path, 256).substr(1, 16))
+
+
+def replace_file_rows(df: DataFrame, loaded: DataFrame, path: str) -> None:
+    """Write rows with the ``batch_id`` of their file into the table at ``path``, in place of what
+    an earlier load of the files in ``loaded(batch_id)`` left there. A file that
+    has no rows any more loses its old ones; other files keep theirs."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    spark, fields = df.sparkSession, [f for f in df.schema if f.name != "batch_id"]
+    if not path_exists(spark, path):
+        return
+    there = spark.read.schema(df.schema).parquet(path).select("batch_id").distinct()
+    for r in there.join(loaded, "batch_id", "left_semi").join(df.select("batch_id"), "batch_id", "left_anti").collect():
+        spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(f"{path}/batch_id={r.batch_id}")
+
+
 def read_sink(spark: SparkSession, root: str, table: str, schema: StructType, scope: str | None = None) -> DataFrame:
     """All rows of a sink table (empty with ``schema`` when nothing was
     written yet)."""
     path = f"{root}/{table}" + (f"/job={scope}" if scope else "")
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.select(*schema.fieldNames())
@@ -59,9 +80,7 @@ def read_sink(spark: SparkSession, root: str, table: str, schema: StructType, sc
 def read_messages_sink(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """Messages published with :func:`publish_batch`."""
     path = f"{root}/{topic}"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "value string")
     return spark.read.schema("value string").parquet(path)
 
@@ -78,9 +97,7 @@ def upsert_writer(root: str, table: str) -> Callable[[DataFrame, int], None]:
 def read_upserts(spark: SparkSession, root: str, table: str, keys: list[str], schema: StructType) -> DataFrame:
     """Current value per key: the row of the latest batch that updated it."""
     path = f"{root}/{table}"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
