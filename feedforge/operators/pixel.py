@@ -417,16 +417,17 @@ def route_pixel(
     df: DataFrame,
     subdomains: Iterable[str] = DEFAULT_SUBDOMAINS,
     value: str = "value",
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """Give every message its single destination: ``route`` is one of the
     five table names or ``rejects``, and ``reject_reason`` is set exactly
     for rejects. All table columns are added, typed; each table reads
-    its own subset."""
+    its own subset. ``keep`` names columns of the parsed message to keep, such as ``_params``."""
     e = memo(("route_pixel",), _route_exprs)
     ev = pixel_events(df, subdomains, DEFAULT_ROUTES, value)
     # Upper-case table columns replace the event columns: names are
     # compared case-insensitively, so the two sets cannot coexist.
-    staged = ev.select(*df.columns, REJECT, "page_type", e["table"], *e["cols"])
+    staged = ev.select(*df.columns, *keep, REJECT, "page_type", e["table"], *e["cols"])
     staged = _add_reason(staged, e["refusal"])
     out = staged.withColumn("route", e["route"])
     return pin(out.drop("_table"), ["route", REJECT, *TABLE_COLUMNS])
@@ -471,8 +472,8 @@ def pixel_landing_pages(df: DataFrame, value: str = "value") -> DataFrame:
     ``pplp`` is a product list, ``ppdp`` a product detail, else Unknown."""
     p = pixel_params(df, value).filter(F.col(REJECT).isNull())
     ref = form_decode(F.lower(F.col("_referer")))
-    # all text after the first http:// or https://
-    text = F.regexp_extract(ref, "(?s)https?://(.*)", 1)
+    # the text after the first http:// or https://, up to the next one
+    text = F.regexp_extract(ref, "(?s)https?://(.*?)(?=https?://|\\z)", 1)
     segments = split_keep_leading(text, "/")
     has = ref.rlike("https?://") & (text != "") & (F.size(segments) >= 2)
     seg = F.get(segments, 1)

@@ -23,7 +23,7 @@ at the price of more summary rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -93,3 +93,21 @@ def previous_in_key(
     joined = ev.join(summary, [key, "_bucket"])
     prev = F.when(F.row_number().over(w_in) == 1, F.col("_carry")).otherwise(F.lag(value).over(w_in))
     return joined.withColumn(out, prev).drop("_bucket", "_carry")
+
+
+def running_max(df: DataFrame, keys: list[str], at: str, values: dict[str, tuple[Column, bool]], width: int) -> DataFrame:
+    """For each name in ``values``, add the greatest value among the rows of the same ``keys`` whose whole number ``at`` is not
+    greater than the row's own, or, where the flag is set, is less. With a value that begins with its
+    time this is an as-of join: the latest touch before a purchase. With negated times it looks ahead.
+
+    As in :func:`sessionize`, rows are only ordered within spans of ``width``; what earlier spans hold
+    comes from a summary with a row for each, so that one busy key spreads over many tasks.
+    ``df`` is read twice. Keys may not be null."""
+    ev = df.select("*", F.floor(F.col(at) / width).alias("_bucket"), *[v.alias(f"_v_{n}") for n, (v, _) in values.items()])
+    summary = ev.groupBy(*keys, "_bucket").agg(*[F.max(f"_v_{n}").alias(f"_m_{n}") for n in values])
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_bucket", *[F.max(f"_m_{n}").over(earlier).alias(f"_c_{n}") for n in values])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(at)
+    upto = lambda before: within.rangeBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
+    found = [F.greatest(f"_c_{n}", F.max(f"_v_{n}").over(upto(before))).alias(n) for n, (_, before) in values.items()]
+    return ev.join(summary, [*keys, "_bucket"]).select(*df.columns, *found)

@@ -222,12 +222,12 @@ def category_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Views are reduced to per-product counts and distinct (product, user)
     pairs before the join, so popular products do not skew it."""
-    from .catalogue import category_current
+    from .catalogue import current_mapping
 
     v = product_views(spark, tables_dir).select("PRODUCT_ID", "USER_ID")
     per_product = v.groupBy("PRODUCT_ID").agg(F.count(F.lit(1)).alias("n"))
     viewers = v.filter(F.col("USER_ID").isNotNull()).select("PRODUCT_ID", "USER_ID").distinct()
-    cats = category_current(spark, tables_dir).select(F.col("productId").alias("PRODUCT_ID"), "categoryId", "arbo").distinct()
+    cats = current_mapping(spark, tables_dir).select(F.col("productId").alias("PRODUCT_ID"), "categoryId", "arbo").distinct()
     views = per_product.join(cats, "PRODUCT_ID", "left").groupBy("categoryId", "arbo").agg(F.sum("n").alias("views"))
     users = viewers.join(cats, "PRODUCT_ID", "left").groupBy("categoryId", "arbo").agg(F.count_distinct("USER_ID").alias("viewers"))
     same = views["categoryId"].eqNullSafe(users["categoryId"]) & views["arbo"].eqNullSafe(users["arbo"])

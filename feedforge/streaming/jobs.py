@@ -31,7 +31,7 @@ from ..operators import tracking as tr
 from ..operators.quality import REJECT
 from ..operators.windows import sliding_windows, tumbling_windows
 from ..sources.feeds import list_files, read_documents, read_lines, spread
-from .sinks import file_key, publish_batch, read_sink, replace_file_rows, write_batch
+from .sinks import file_key, publish_batch, read_current, read_sink, replace_file_rows, write_batch, write_version
 
 DRAIN = {"availableNow": True}
 
@@ -260,3 +260,18 @@ def categories_job(lines: DataFrame, out: str, batch_id: int, delimiter: str = "
     write_batch(parsed.filter(F.col(REJECT).isNull()).select(*cat.CATEGORIES.columns), out, "categories", batch_id)
     write_batch(parsed.filter(F.col(REJECT).isNotNull()).select("file_name", "line_no", "line", REJECT), out, "rejects", batch_id)
     parsed.unpersist()
+
+
+CURRENT_CATEGORIES = "productId string, categoryId string, arbo string, docId string, source_file string"
+
+
+def upsert_categories(loaded: DataFrame, table: str) -> DataFrame:
+    """Merge rows of the categories table, with their ``file_name``, into the current mapping stored at ``table``,
+    and return it.
+
+    A product's rows are replaced as a whole by those of a later file, by the date in its name. So a file
+    applied again, or after a later one, changes nothing. Readers see the old table until the new one is complete."""
+    spark, schema = loaded.sparkSession, StructType.fromDDL(CURRENT_CATEGORIES)
+    stored = read_current(spark, table, schema).withColumnRenamed("source_file", "file_name")
+    write_version(cat.current_categories(stored.unionByName(loaded.select(*stored.columns))), table)
+    return read_current(spark, table, schema)

@@ -102,3 +102,22 @@ def read_upserts(spark: SparkSession, root: str, table: str, keys: list[str], sc
     df = spark.read.parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(*schema.fieldNames())
+
+
+def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The newest complete version of a table written with :func:`write_version`."""
+    version = _newest_version(spark, table)
+    return spark.createDataFrame([], schema) if version is None else spark.read.schema(schema).parquet(f"{table}/version={version}")
+
+
+def write_version(df: DataFrame, table: str) -> None:
+    """Put ``df`` in place of a table's rows, all at once: readers see the version before until
+    this one is complete, which the marker that Spark writes last tells. One writer at a time."""
+    version = _newest_version(df.sparkSession, table)
+    df.write.mode("overwrite").parquet(f"{table}/version={0 if version is None else version + 1}")
+
+
+def _newest_version(spark: SparkSession, table: str) -> int | None:
+    at = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
+    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(at) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
