@@ -45,10 +45,11 @@ def render_millis(ts: Column, zone: str = "UTC") -> Column:
     """Render an instant as ``yyyy-MM-dd'T'HH:mm:ss.SSS`` in ``zone``,
     followed by ``Z`` for UTC or by the zone's ``±hh:mm`` offset."""
     wall = F.from_utc_timestamp(ts, zone)
-    # date_format renders in the session zone; shift so the digits shown
-    # are the wall clock of ``zone`` whatever the session zone is.
-    shown = F.to_utc_timestamp(wall, F.current_timezone())
-    body = F.date_format(shown, "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    # from the count of milliseconds, as date_format would go through the session zone and its clock changes
+    ms = F.pmod(F.unix_millis(wall), F.lit(86_400_000))
+    two = lambda unit, size: F.lpad(F.floor(ms / unit % size).cast("string"), 2, "0")
+    clock = F.concat(two(3_600_000, 24), F.lit(":"), two(60_000, 60), F.lit(":"), two(1000, 60), F.lit("."), F.lpad((ms % 1000).cast("string"), 3, "0"))
+    body = F.concat(utc_date(wall).cast("string"), F.lit("T"), clock)
     if zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
         return F.concat(body, F.lit("Z"))
     offset_min = ((F.unix_micros(wall) - F.unix_micros(ts)) / F.lit(60_000_000)).cast("int")
@@ -97,4 +98,4 @@ def navigation_instant(col: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, whatever the session zone."""
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))

@@ -63,3 +63,20 @@ def _java_quote(text: str) -> str:
 def parse_xml(col: Column, schema: str) -> Column:
     """``from_xml`` with a corrupt-record field and untrimmed values."""
     return F.from_xml(col, schema, XML_OPTIONS)
+
+
+# what may hold tags that are none
+_NOT_MARKUP = "(?s)<!--.*?-->|<!\\[CDATA\\[.*?\\]\\]>|<\\?.*?\\?>"
+
+
+def is_one_document(col: Column) -> Column:
+    """True when nothing follows the end of the root element and its prefix is declared.
+
+    ``from_xml`` stops reading there. The root's name must not occur inside it again."""
+    text = F.regexp_replace(col, _NOT_MARKUP, "")
+    name = F.regexp_extract(text, "<([^\\s<>/!?]+)", 1)
+    after = F.regexp_replace(text, F.concat(F.lit("(?s)\\A.*?</\\Q"), name, F.lit("\\E\\s*>")), F.lit(""))
+    ends = text.rlike("\\A\\s*<[^<>]*/>\\s*\\z") | after.rlike("\\A\\s*\\z")
+    prefix = root_prefix(col)
+    declared = (prefix == "") | F.regexp_like(root_attributes(col), F.concat(F.lit("xmlns:\\Q"), prefix, F.lit("\\E\\s*=")))
+    return ends & declared

@@ -25,6 +25,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json import parse_object
 from ..functions.text import (
     capitalize_first,
     form_decode,
@@ -35,11 +36,7 @@ from ..functions.text import (
 from ..functions import memo
 from .quality import REJECT, Field, TableSpec, first_reason, table
 
-LOG_SCHEMA = (
-    "httpRequest struct<requestUrl: string, userAgent: string, referer: string>, "
-    "receiveTimestamp string, _corrupt_record string"
-)
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+LOG_SCHEMA = "httpRequest: struct<requestUrl: string, userAgent: string, referer: string>, receiveTimestamp: string"
 
 # Template name (lower-cased, decoded twice) -> (page type, basket step).
 DEFAULT_ROUTES: dict[str, tuple[str, str | None]] = {
@@ -158,13 +155,13 @@ def _requests_exprs(value: str) -> dict[str, Column]:
         (F.instr(url, "?") <= 1, "request URL has no query after its first character"),
     )
     return {
-        "parse": F.from_json(F.col(value), LOG_SCHEMA, JSON_OPTIONS),
+        "parse": parse_object(F.col(value), LOG_SCHEMA),
         "fields": [
             F.lower(log["httpRequest"]["requestUrl"]).alias("_url"),
             log["httpRequest"]["userAgent"].alias("_user_agent"),
             log["receiveTimestamp"].alias("_receive_ts"),
             log["httpRequest"]["referer"].alias("_referer"),
-            (log.isNull() | log["_corrupt_record"].isNotNull() | ~F.col(value).rlike("\\A\\s*\\{")).alias("_not_object"),
+            log.isNull().alias("_not_object"),
         ],
         "reason": reason,
     }

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import int32_or_null
 from ..functions.times import millis_instant, render_millis
-from ..functions.xml import parse_xml, root_in_namespace, root_name
+from ..functions.xml import is_one_document, parse_xml, root_in_namespace, root_name
 from .pixel import pin
 from .quality import REJECT, Field, first_reason, table
 
@@ -88,7 +88,7 @@ def parse_bookings(df: DataFrame, namespace: str = NAMESPACE, zone: str = "UTC",
     v = F.col(value)
     parsed = df.select("*", F.explode(F.array(parse_xml(v, DOCUMENT_SCHEMA))).alias("_doc"))
     doc = F.col("_doc")
-    well_formed = doc.isNotNull() & doc["_corrupt_record"].isNull()
+    well_formed = doc.isNotNull() & doc["_corrupt_record"].isNull() & is_one_document(v)
     right_root = (root_name(v) == ROOT) & root_in_namespace(v, namespace)
     accepted = well_formed & right_root & doc["Response"].isNotNull()
     ts_text = doc["ResponseStatus"]["Timestamp"]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.xml import parse_xml, root_name
+from ..functions.xml import is_one_document, parse_xml, root_name
 from .quality import REJECT, Field, table
 
 _HISTORY = "struct<trackingStatus: string, trackingStatusOccurred: string, trackingFurtherDetails: string, trackingCode: string>"
@@ -52,7 +52,7 @@ def tracking_records(df: DataFrame, value: str = "value") -> DataFrame:
     staged = df.select("*", F.explode(F.array(parse_xml(v, MESSAGE_SCHEMA))).alias("_msg"))
     m = F.col("_msg")
     name = root_name(v)
-    ok = m.isNotNull() & m["_corrupt_record"].isNull()
+    ok = m.isNotNull() & m["_corrupt_record"].isNull() & is_one_document(v)
     single = F.array(_record(m))
     listed = F.coalesce(F.transform(m["booking"], _record), F.array().cast(f"array<{_BOOKING}>"))
     records = F.when(ok & (name == "booking"), single).when(ok & (name == "bookings"), listed).otherwise(

@@ -177,8 +177,8 @@ def booking_tracking_reconciliation(spark: SparkSession, tables_dir: str, zone:
     )
 
 
-def delivery_lead_time(spark: SparkSession, tables_dir: str, zone: str = "Europe/Paris") -> DataFrame:
-    """Hours from booking to first delivery scan per consignment."""
+def booked_consignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each booked consignment with the time, carrier and service of its earliest booking."""
     from ..functions.times import millis_instant
     from ..operators import shipments as sh
     from .bookings import parsed_bookings
@@ -190,27 +190,21 @@ def delivery_lead_time(spark: SparkSession, tables_dir: str, zone: str = "Europe
     ships = sh.shipment_shipments(docs, ["msg_id"]).filter(F.col(REJECT).isNull()).select(
         "msg_id", F.col("CarrierConsignmentNumber").alias("consignment")
     )
-    booked = (
-        ships.join(orders, "msg_id")
-        .groupBy("consignment")
-        .agg(F.min(F.struct("booked_at", "msg_id", "carrier_name", "service")).alias("_b"))
-    )
-    delivered = (
-        tracking_events(spark, tables_dir, zone)
-        .filter((F.col("status") == "delivered") & F.col("occurred").isNotNull() & F.col("consignmentNumber").isNotNull())
-        .groupBy(F.col("consignmentNumber").alias("consignment"))
-        .agg(F.min("occurred").alias("delivered_at"))
-    )
-    out = booked.join(delivered, "consignment")
-    lead = (F.unix_micros("delivered_at") - F.unix_micros(F.col("_b.booked_at"))) / F.lit(3.6e9)
-    return out.select(
-        "consignment",
-        F.col("_b.carrier_name").alias("carrier_name"),
-        F.col("_b.service").alias("service"),
-        F.col("_b.booked_at").alias("booked_at"),
-        "delivered_at",
-        lead.alias("lead_hours"),
-    )
+    first = ships.join(orders, "msg_id").groupBy("consignment").agg(F.min(F.struct("booked_at", "msg_id", "carrier_name", "service")).alias("_b"))
+    return first.select("consignment", "_b.booked_at", "_b.carrier_name", "_b.service")
+
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The first delivery of each consignment that has one."""
+    delivered = events.filter((F.col("status") == "delivered") & F.col("occurred").isNotNull() & F.col("consignmentNumber").isNotNull())
+    return delivered.groupBy(F.col("consignmentNumber").alias("consignment")).agg(F.min("occurred").alias("delivered_at"))
+
+
+def delivery_lead_time(spark: SparkSession, tables_dir: str, zone: str = "Europe/Paris") -> DataFrame:
+    """Hours from booking to first delivery scan per consignment."""
+    out = booked_consignments(spark, tables_dir).join(first_deliveries(tracking_events(spark, tables_dir, zone)), "consignment")
+    lead = (F.unix_micros("delivered_at") - F.unix_micros("booked_at")) / F.lit(3.6e9)
+    return out.select("consignment", "carrier_name", "service", "booked_at", "delivered_at", lead.alias("lead_hours"))
 
 
 # Expected-result SQL (DuckDB): both one-minute windows, sliding every 30 seconds,

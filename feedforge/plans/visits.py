@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from ..functions.times import utc_date
 from ..operators.sessions import sessionize
+from ..session import ensure_checkpoint_dir
 from .clickstream import accepted_events, checkout_rows, routed_hits
 
 STAGES = ["browse", "cart", "basket", "delivery", "payment", "checkout"]
@@ -186,35 +187,43 @@ def breadcrumb_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def pairs_within(items: DataFrame, keys: list[str], block: int = 64) -> DataFrame:
+    """Every unordered pair ``(product_a, product_b)`` of different values of ``p`` that a group of the distinct rows ``items`` holds.
+
+    A group's products are cut into blocks of about ``block``; every pair of blocks is its own join key, so a
+    huge group spreads its pairs over many tasks instead of one."""
+    sizes = items.groupBy(*keys).agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("_nb"))
+    items = items.join(sizes, keys).withColumn("_blk", F.pmod(F.xxhash64("p"), F.col("_nb")).cast("int"))
+    # each product joins every block pair that contains its block
+    rep = items.select(*keys, "p", "_blk", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_other"))
+    rep = rep.select(*keys, "p", "_blk", F.least("_blk", "_other").alias("_b1"), F.greatest("_blk", "_other").alias("_b2"))
+    left = rep.filter(F.col("_blk") == F.col("_b1")).select(*keys, "_b1", "_b2", F.col("p").alias("a"))
+    right = rep.filter(F.col("_blk") == F.col("_b2")).select(*keys, "_b1", "_b2", F.col("p").alias("b"))
+    # within one block each pair shows up in both orders, across two blocks once
+    pairs = left.join(right, [*keys, "_b1", "_b2"]).filter((F.col("_b1") != F.col("_b2")) | (F.col("a") < F.col("b")))
+    return pairs.select(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
+
+
 def co_viewed_pairs(spark: SparkSession, tables_dir: str, min_sessions: int = 2, block: int = 64) -> DataFrame:
     """Product pairs viewed in the same session, counted once per session.
 
-    Each session's distinct products are cut into blocks of at most
-    ``block`` products; every pair of blocks is its own join key, so a
-    huge session spreads its pairs over many tasks instead of one."""
+    Products seen in fewer than ``min_sessions`` sessions can't be in a pair that counts, so they go first."""
+    ensure_checkpoint_dir(spark)
     s = session_events(spark, tables_dir).filter((F.col("route") == "product_details") & F.col("PRODUCT_ID").isNotNull())
-    items = s.select("USER_ID", "session_index", F.col("PRODUCT_ID").alias("p")).distinct()
-    sess = ["USER_ID", "session_index"]
-    w = Window.partitionBy(*sess)
-    items = items.withColumn("_n", F.count(F.lit(1)).over(w))
-    items = items.withColumn("_nb", F.ceil(F.col("_n") / F.lit(block)).cast("int")).withColumn(
-        "_blk", F.pmod(F.xxhash64("p"), F.col("_nb")).cast("int")
-    )
-    # each product joins every block pair that contains its block
-    rep = items.select(*sess, "p", "_blk", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_other"))
-    rep = rep.select(
-        *sess, "p", "_blk",
-        F.least("_blk", "_other").alias("_b1"), F.greatest("_blk", "_other").alias("_b2"),
-    )
-    left = rep.filter(F.col("_blk") == F.col("_b1")).select(*sess, "_b1", "_b2", F.col("p").alias("a"))
-    right = rep.filter(F.col("_blk") == F.col("_b2")).select(*sess, "_b1", "_b2", F.col("p").alias("b"))
-    # within one block each pair shows up in both orders, across two blocks once
-    joined = left.join(right, [*sess, "_b1", "_b2"])
-    pairs = joined.filter((F.col("_b1") != F.col("_b2")) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b")
-    )
-    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
-    return counted.filter(F.col("sessions") >= min_sessions)
+    items = s.select("USER_ID", "session_index", F.col("PRODUCT_ID").alias("p")).distinct().checkpoint()
+    often = items.groupBy("p").count().filter(F.col("count") >= min_sessions)
+    pairs = pairs_within(items.join(often, "p", "left_semi"), ["USER_ID", "session_index"], block)
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions")).filter(F.col("sessions") >= min_sessions)
+
+
+def basket_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products in the same order, with the number of such orders.
+
+    An order's products are the distinct ids over all its checkout pages, so reloads count once."""
+    ensure_checkpoint_dir(spark)
+    rows = routed_hits(spark, tables_dir).filter((F.col("route") == "basket") & (F.col("STEP") == "Checkout") & F.col("ORDER_ID").isNotNull())
+    items = rows.select("ORDER_ID", F.explode(F.split("PRODUCT_IDS", "[|]", -1)).alias("p")).filter("p != ''").distinct().checkpoint()
+    return pairs_within(items, ["ORDER_ID"]).groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
 
 
 def category_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from datetime import date, datetime, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from feedforge.operators.categories import category_history
 from feedforge.operators.sessions import running_max
 from feedforge.plans import clickstream, journeys, visits
 from feedforge.streaming.jobs import upsert_categories
-from pyspark.sql import functions as F
-from tests.test_visits_brute_force import events, rfc3339, sessions_of  # noqa: F401
+from test_visits_brute_force import events, rfc3339, sessions_of
 
 
 def test_running_max_joins_as_of_and_looks_ahead(spark):
@@ -28,7 +28,7 @@ def test_running_max_joins_as_of_and_looks_ahead(spark):
         assert x.before == max((v for at, v in mine if at < x.at), default=None)
 
 
-def test_campaign_revenue(spark, sf001, events):  # noqa: F811
+def test_campaign_revenue(spark, sf001, events):
     params = defaultdict(dict)
     for r in clickstream.pixel_params(spark, sf001).filter("key in ('utm_source', 'utm_campaign', 'user_id', 'receive_timestamp')").collect():
         params[r.msg_id][r.key] = r.value
@@ -50,7 +50,7 @@ def test_campaign_revenue(spark, sf001, events):  # noqa: F811
         assert found[k].revenue == (pytest.approx(sum(prices)) if prices else None)
 
 
-def test_search_outcomes(spark, sf001, events):  # noqa: F811
+def test_search_outcomes(spark, sf001, events):
     words = {r.msg_id: r.KEYWORDS for r in clickstream.routed_hits(spark, sf001).filter("route = 'search'").select("msg_id", "KEYWORDS").collect()}
     expected = defaultdict(Counter)
     for es in sessions_of(events).values():
@@ -66,7 +66,7 @@ def test_search_outcomes(spark, sf001, events):  # noqa: F811
     assert found == {k: tuple(c[x] for x in ("searches", "viewed", "added", "dead_ends")) for k, c in expected.items()} and found
 
 
-def test_visitor_retention(spark, sf001, events):  # noqa: F811
+def test_visitor_retention(spark, sf001, events):
     weeks = defaultdict(set)
     for e in events:
         if e["USER_ID"] is not None and e["t"]:
