@@ -51,10 +51,14 @@ def words(text: Column) -> Column:
 
 def run_hashes(w: Column) -> Column:
     """A hash of each run of ``WINDOW`` words: first of single words, then of twice as many, and so on."""
+
+    def doubled(length: int) -> Callable[[Column], Column]:
+        first = lambda h: F.slice(h, 1, F.greatest(F.size(h) - length, F.lit(0)))
+        return lambda h: F.zip_with(first(h), F.slice(h, length + 1, F.size(h)), lambda a, b: F.xxhash64(a, b))
+
     hashes, length = F.transform(w, lambda x: F.xxhash64(x)), 1
     while length < WINDOW:
-        hashes = _let(hashes, lambda h, n=length: F.zip_with(F.slice(h, 1, F.greatest(F.size(h) - n, F.lit(0))), F.slice(h, n + 1, F.size(h)), lambda a, b: F.xxhash64(a, b)))
-        length *= 2
+        hashes, length = _let(hashes, doubled(length)), 2 * length
     return hashes
 
 

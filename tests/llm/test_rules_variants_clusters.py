@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedforge.llm import centroid_clusters, quality_rules, spelling_variants
 
@@ -52,6 +53,12 @@ def test_counting_rules(spark):
         assert not (r.base_failed and r.kept)
 
 
+def test_equal_runs_of_words_alone_share_a_hash(spark):
+    w = list("abcdefghijklmnopabcdefgh")
+    found = spark.createDataFrame([(w,), (w[:7],), ([],)], "w array<string>").select(quality_rules.run_hashes(F.col("w"))).collect()
+    assert [(len(r[0]), len(set(r[0]))) for r in found] == [(17, 16), (0, 0), (0, 0)] and found[0][0][0] == found[0][0][16]
+
+
 def test_text_unlike_its_language_goes_and_prose_stays(spark):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
