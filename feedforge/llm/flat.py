@@ -8,11 +8,14 @@ Sequences are compared by polynomial (Rabin-Karp) hashes modulo 2^64:
 ``prefix`` sums ``value * BASE^position``, so ``span_hash`` gets the hash
 of any span, whatever its length, from two prefix sums. At 64 bits, two
 different sequences out of n collide with a chance of about n^2 / 2^65.
+Regular patterns of over a thousand values can cancel out in such a hash
+whatever its base, so ``text_hashes`` gives long words and lines another one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 2 << 20
+#: bytes up to which a polynomial hash tells any regular pattern apart
+POLYNOMIAL_BYTES = 128
 
 #: word bytes of the rule "anything but ASCII white space"
 NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
@@ -68,6 +73,17 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * _power("down", pow(BASE, -1, 1 << 64), len(sums))[starts])
 
 
+def text_hashes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings ``[start, end)``, safe to take for the strings themselves.
+    ``sums`` are the prefix sums of the bytes' codes."""
+    hashes = span_hash(sums, starts, ends)
+    long = np.flatnonzero(ends - starts > POLYNOMIAL_BYTES)
+    whole = memoryview(np.ascontiguousarray(data))
+    digests = [blake2b(whole[a:b], digest_size=8).digest() for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+    hashes[long] = np.frombuffer(b"".join(digests), dtype=np.uint64)
+    return hashes
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``limit`` bytes of text;
     a longer text is a run of its own, never cut."""
@@ -118,7 +134,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
     def hashes(self) -> np.ndarray:
-        return span_hash(prefix(BYTE_CODES[self.data]), self.starts, self.ends)
+        return text_hashes(self.data, prefix(BYTE_CODES[self.data]), self.starts, self.ends)
 
     def windows(self, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Word index and hash of every run of ``width`` words within one text."""

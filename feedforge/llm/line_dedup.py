@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from .buckets import bucket_count, columns, deal, run_starts
-from .flat import BYTE_CODES, Words, covered, free_name, mix, order_id, per_text, prefix, slices, span_hash, strings, with_results
+from .flat import BYTE_CODES, Words, covered, free_name, mix, order_id, per_text, prefix, slices, span_hash, strings, text_hashes, with_results
 
 #: edits between two lines at most, and bytes of the shorter one that each edit takes
 EDITS, BYTES_PER_EDIT = 2, 15
@@ -112,7 +112,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     def hashed_lines(part: pa.RecordBatch):
         lines = Words(part.column("text"), NOT_BREAK)
         sums = prefix(BYTE_CODES[lines.data])
-        return lines, sums, span_hash(sums, lines.starts, lines.ends).view(np.int64)
+        return lines, sums, text_hashes(lines.data, sums, lines.starts, lines.ends).view(np.int64)
 
     def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

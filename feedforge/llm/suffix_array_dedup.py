@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .buckets import bucket_count, columns, deal, run_starts
-from .flat import BYTE_CODES, covered, free_name, mix, order_id, per_text, prefix, slices, span_hash, text_bytes, with_results
+from .flat import BYTE_CODES, covered, free_name, mix, order_id, per_text, prefix, slices, span_hash, text_bytes, text_hashes, with_results
 from .repeats import listed, repeated_values
 
 WIDTH, SHARD_SYMBOLS = 100, 1 << 18
@@ -46,7 +46,7 @@ def anchored(column: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(run_starts(place[starts], text))
     last = np.append(first[1:], len(starts)) - 1
     begin, end = starts[first], starts[last] + width
-    return anchors[first], begin, end, text[first], span_hash(sums, begin, end)
+    return anchors[first], begin, end, text[first], text_hashes(data, sums, begin, end)
 
 
 def _transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

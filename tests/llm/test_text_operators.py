@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -282,3 +283,41 @@ def test_empty_tables(spark, docs):
     assert ngram_join.link(none).count() == 0
     assert mixing.mix(none, mixing.cyclic_weights(none)).count() == 0
     assert decontamination.find_contamination(docs, spark.createDataFrame([], "item_id long, text string")).filter("n_hit > 0").count() == 0
+
+
+def cancelling_words():
+    """Two different words of 1,024 letters, made up so that polynomial hashes modulo a power of two are equal."""
+    bits = [bin(i).count("1") % 2 for i in range(1024)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
+def test_regular_patterns_keep_their_own_hash(spark):
+    a, b = cancelling_words()
+    same = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{same} {a}"), (2, f"{same} {b}"), (3, a), (4, b)], "doc_id long, text string")
+    assert len(set(flat.Words(pa.array([a, b])).hashes().tolist())) == 2
+    assert {r.n_removed for r in substring_dedup.remove_repeated_passages(docs).collect()} == {0}
+    assert {r.n_removed for r in line_dedup.remove_repeated_lines(docs).collect()} == {0}
+    assert {r.component_id for r in ngram_join.link(docs.filter("doc_id > 2")).collect()} == {3, 4}
+
+
+def test_hits_inside_exceptions_do_not_count():
+    r = random.Random(8)
+    lexicon = toxicity.Lexicon({"bad": 2.0, "worse": 3.0, "x": 5.0}, ["bad luck", "not bad", "bad x bad", "luck worse"])
+    for _ in range(300):
+        text = " ".join(r.choices(["bad", "luck", "not", "worse", "x", "fine"], k=r.randrange(12)))
+        spans = lambda phrases: [(m.start(), m.start() + len(p), p) for p in phrases for m in re.finditer(rf"(?=\b{p}\b)", text)]
+        harmless = spans(lexicon.exceptions)
+        total = sum(lexicon.weights[p] for a, b, p in spans(lexicon.weights) if not any(x <= a and b <= y for x, y, _ in harmless))
+        assert np.isclose(toxicity.pressures(lexicon, [text])[0], total / np.log(10 + len(text)))
+
+
+def test_very_long_texts_take_seconds():
+    start = time.monotonic()
+    toxicity.pressures(toxicity.Lexicon({"bad": 2.0}, ["bad luck"]), ["bad luck bad " * 80_000])
+    vocabulary = token_counts.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    r = random.Random(9)
+    letters = "".join(r.choices("abcdefghinorst", k=300_000))
+    found = token_counts.Counter(vocabulary).count([letters])
+    assert time.monotonic() - start < 30
+    assert found == [len(pytest.importorskip("tokenizers").Tokenizer.from_str(vocabulary.file).encode(letters, add_special_tokens=False).ids)]
