@@ -10,7 +10,9 @@ probability. Words, weights and exceptions are learned from labelled rows.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -62,7 +64,10 @@ def pressures(lexicon: Lexicon, texts: list[str | None]) -> np.ndarray:
             first = last - len(phrase) + 1
             if not folded[first - 1 : first].isalpha() and not folded[last + 1 : last + 2].isalpha():
                 (hits if phrase in lexicon.weights else harmless).append((first, last, phrase))
-        total = sum(lexicon.weights[p] for a, b, p in hits if not any(x <= a and b <= y for x, y, _ in harmless))
+        # both lists are in order of their ends: a hit is inside an exception if one that ends no earlier starts no later
+        ends = [y for _, y, _ in harmless]
+        starts = [*accumulate((x for x, _, _ in reversed(harmless)), min)][::-1] + [len(folded)]
+        total = sum(lexicon.weights[p] for a, b, p in hits if starts[bisect_left(ends, b)] > a)
         out.append(total / math.log(10 + len(folded)))
     return np.array(out)
 
