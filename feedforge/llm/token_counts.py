@@ -3,7 +3,8 @@
 Texts are split into pre-tokens as the vocabulary's own library does. Those
 of words that a task hasn't met yet become one ragged array of symbols; in
 each round every sequence merges all places of its lowest-ranked pair,
-and the symbols that survive are its tokens.
+and the symbols that survive are its tokens. Such rounds would take
+quadratic time on a very long pre-token, so those merge pair by pair.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import cache
+from functools import cache, cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 NO_RANK = np.iinfo(np.int32).max
 #: words whose counts a worker remembers, and symbols merged at once
 REMEMBERED, SYMBOLS_AT_ONCE = 1 << 20, 1 << 20
+#: bytes of a pre-token beyond which it merges pair by pair
+LONG_PIECE = 1 << 10
 #: in place of the count of a word that touches other white space; below any sum of counts
 TOUCHED = -(1 << 50)
 FOLDER = "TOKENIZER_DIR"
@@ -63,9 +67,42 @@ class Vocabulary:
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.newer = _newer_letters()
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        return dict(zip(self.keys.tolist(), self.ranks.tolist()))
+
+    def surviving_of_one(self, piece: bytes) -> int:
+        """How many symbols are left of one long piece. A heap holds its pairs by rank,
+        then by place; those whose symbols have merged since are skipped."""
+        left = len(piece)
+        # one more symbol, in no pair, stands after the last and, as place -1, before the first
+        symbols = [*self.byte_ids[np.frombuffer(piece, dtype=np.uint8)].tolist(), -1]
+        before, after = list(range(-1, left)), [*range(1, left + 1), left]
+
+        def pair(i: int) -> int:
+            return symbols[i] << 32 | symbols[after[i]]
+
+        heap = [(self.rank_of[k], i, k) for i in range(left) if (k := pair(i)) in self.rank_of]
+        heapify(heap)
+        while heap:
+            rank, i, key = heappop(heap)
+            if pair(i) == key:
+                gone = after[i]
+                symbols[i], symbols[gone], after[i] = int(self.merged[rank]), -1, after[gone]
+                before[after[i]] = i
+                left -= 1
+                for j in (before[i], i):
+                    if (k := pair(j)) in self.rank_of:
+                        heappush(heap, (self.rank_of[k], j, k))
+        return left
+
     def surviving(self, pieces: list[bytes]) -> np.ndarray:
         """How many symbols are left of each piece after all merges."""
         counts = np.zeros(len(pieces), dtype=np.int64)
+        for i, piece in enumerate(pieces):
+            if len(piece) > LONG_PIECE:
+                counts[i] = self.surviving_of_one(piece)
+        pieces = [p if len(p) <= LONG_PIECE else b"" for p in pieces]
         owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
         symbols = self.byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
         while len(symbols):
