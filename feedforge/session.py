@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Spark's setting that removes a query's shuffle files when its action ends
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -27,6 +30,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder, without the shuffle files that led to it.
+
+    After a plain ``checkpoint()`` they stay on the executors' disks until the JVM
+    happens to collect them, though nothing reads them again.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a new query, as each keeps the setting it began with
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/feedforge/{name}/{uuid.uuid4().hex}"
