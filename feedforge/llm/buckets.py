@@ -48,6 +48,25 @@ def deal(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int64)), *lists], ["bucket", *columns])
 
 
+def deal_owned(bucket: np.ndarray, owners: np.ndarray, values: dict[str, np.ndarray], **about: np.ndarray) -> pa.RecordBatch:
+    """Like ``deal`` for ``values`` that belong to ``owners``, equal owners side by side. An owner and
+    what is said ``about`` it stand once for its values in a bucket, whose number is in ``lengths``."""
+    bucket = bucket.astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    first = np.flatnonzero(run_starts(bucket[order], owners[order]))
+    lengths = np.diff(np.append(first, len(order))).astype(np.int32)
+    first = order[first]
+    told = deal(bucket[first], owners=owners[first], lengths=lengths, **{k: c[first] for k, c in about.items()})
+    dealt = deal(bucket, **values)
+    return pa.RecordBatch.from_arrays([*dealt.columns, *told.columns[1:]], [*dealt.schema.names, *told.schema.names[1:]])
+
+
+def owned(table: pa.Table, values: tuple[str, ...], about: tuple[str, ...]) -> list[np.ndarray]:
+    """The values of rows from ``deal_owned``, the owner of each, and what is said about it."""
+    lengths, *told = columns(table, "lengths", "owners", *about)
+    return [*columns(table, *values), *(np.repeat(c, lengths) for c in told)]
+
+
 def columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     """The values of a group's rows, end to end."""
     return [np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(n).chunks] or [np.zeros(0, dtype=np.int64)]) for n in names]

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graphs import components
-from ..session import ensure_checkpoint_dir
-from .buckets import bucket_count, columns, deal, run_starts
+from ..session import cut_lineage, ensure_checkpoint_dir
+from .buckets import bucket_count, deal_owned, owned, run_starts
 from .flat import Words, free_name, mix, order_id, per_text, slices
 
 WIDTH, PERCENT = 5, 75
@@ -93,7 +93,7 @@ def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         both = pairs.join(sets.alias("x"), F.expr("a = x.class")).join(sets.alias("y"), F.expr("b = y.class"))
         both = both.filter("arrays_overlap(x.prefix1, y.prefix1) and arrays_overlap(x.prefix2, y.prefix2)")
         both = both.withColumn("common", F.size(F.array_intersect("x.tokens", "y.tokens")))
-        found = both.filter(f"100 * common >= {percent} * (x.size + y.size - common)").select("a", "b").checkpoint()
+        found = cut_lineage(both.filter(f"100 * common >= {percent} * (x.size + y.size - common)").select("a", "b"))
         links = found if links is None else links.union(found)
     return links
 
@@ -131,10 +131,10 @@ def link(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFra
             once[np.unique(signature, return_index=True)[1]] = True
             mine = once[text]
             found, text = found[mine], text[mine]
-            yield deal(found % np.uint64(n), values=found, owners=signature[text], sizes=sizes[text])
+            yield deal_owned(found % np.uint64(n), signature[text], {"values": found}, sizes=sizes[text].astype(np.int32))
 
     def count(group: pa.Table) -> pa.Table:
-        v, o, s = columns(group, "values", "owners", "sizes")
+        v, o, s = owned(group, ("values",), ("sizes",))
         order = np.lexsort((o, v))
         v, o, s = v[order], o[order], s[order]
         new = run_starts(v, o)
@@ -142,12 +142,13 @@ def link(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFra
         first = np.flatnonzero(run_starts(v))
         holders = np.diff(np.append(first, len(v)))
         holders = np.repeat(holders, holders)
-        shared = holders > 1
+        shared = np.flatnonzero(holders > 1)
+        shared = shared[np.argsort(o[shared], kind="stable")]
         v, o, s, holders = v[shared], o[shared], s[shared], holders[shared]
-        return pa.Table.from_batches([deal(mix(o.view(np.uint64)) % np.uint64(n), values=v, owners=o, sizes=s, holders=holders)])
+        return pa.Table.from_batches([deal_owned(mix(o.view(np.uint64)) % np.uint64(n), o, {"values": v, "holders": holders}, sizes=s)])
 
     def gather(group: pa.Table) -> pa.Table:
-        v, o, s, h = columns(group, "values", "owners", "sizes", "holders")
+        v, h, o, s = owned(group, ("values", "holders"), ("sizes",))
         order = np.argsort(o, kind="stable")
         v, o, s, h = v[order], o[order], s[order], h[order]
         cuts = np.append(np.flatnonzero(run_starts(o)), len(o)).tolist()
@@ -161,16 +162,16 @@ def link(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFra
 
     lists = ["tokens", "prefix0", "prefix1", "prefix2"]
     schema = pa.schema([("class", pa.int64()), ("size", pa.int64()), *((c, pa.list_(pa.int64())) for c in lists)])
-    arrays = lambda *names: "bucket long, " + ", ".join(f"{c} array<long>" for c in names)
+    owners = "owners array<long>, lengths array<int>, sizes array<int>"
 
     keyed = docs.select("doc_id", order_id().alias("id"), F.xxhash64("text").alias("text_id"), "text")
-    classes = keyed.mapInArrow(classify, "doc_id long, id long, text_id long, n_shingles long, class long").checkpoint()
-    posted = docs.select("text").mapInArrow(post, arrays("values", "owners", "sizes"))
-    counted = posted.groupBy("bucket").applyInArrow(count, arrays("values", "owners", "sizes", "holders"))
-    sets = counted.groupBy("bucket").applyInArrow(gather, "class long, size long, " + ", ".join(f"{c} array<long>" for c in lists)).checkpoint()
+    classes = cut_lineage(keyed.mapInArrow(classify, "doc_id long, id long, text_id long, n_shingles long, class long"))
+    posted = docs.select("text").mapInArrow(post, f"bucket long, values array<long>, {owners}")
+    counted = posted.groupBy("bucket").applyInArrow(count, f"bucket long, values array<long>, holders array<long>, {owners}")
+    sets = cut_lineage(counted.groupBy("bucket").applyInArrow(gather, "class long, size long, " + ", ".join(f"{c} array<long>" for c in lists)))
 
     near = sets.select("class", "size", F.size("tokens").alias("shared"), F.posexplode("prefix0").alias("place", "token"))
-    near = near.withColumn("left", F.col("shared") - F.col("place")).drop("place").checkpoint()
+    near = cut_lineage(near.withColumn("left", F.col("shared") - F.col("place")).drop("place"))
     links = _links(near, sets, percent)
     roots = components(links)
     least = classes.filter("class is not null").groupBy("class").agg(F.min("id").alias("least"))
