@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import cut_lineage, ensure_checkpoint_dir
 from .buckets import bucket_count, columns, deal, run_starts
 from .flat import BYTE_CODES, Words, covered, free_name, mix, order_id, per_text, prefix, slices, span_hash, strings, text_hashes, with_results
 
@@ -156,10 +156,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b}).group_by(["a", "b"]).aggregate([])
 
-    places = texts.mapInArrow(list_lines, "line long, id long, place long").checkpoint()
+    places = cut_lineage(texts.mapInArrow(list_lines, "line long, id long, place long"))
     first = places.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
     offered = texts.select("text").mapInArrow(offer, "bucket long, keys array<long>, lines array<long>, bins array<long>, asks array<long>")
-    pairs = offered.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct().checkpoint()
+    pairs = cut_lineage(offered.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct())
 
     # the texts of the candidates only
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
@@ -175,7 +175,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
             near = [within(x, y, min(edits, len(x) // BYTES_PER_EDIT, len(y) // BYTES_PER_EDIT)) for x, y in both]
             yield batch.select(["a", "b"]).filter(pa.array(near, type=pa.bool_()))
 
-    near = both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long").checkpoint()
+    near = cut_lineage(both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"))
     near = near.union(near.select("b", "a"))
     partners = near.join(first.withColumnRenamed("line", "b"), "b").groupBy(F.col("a").alias("line")).agg(F.min("first").alias("other"))
     earliest = first.join(partners, "line", "left").filter("n > 1 or other is not null").select("line", F.least("first", F.coalesce("other", "first")).alias("first"))
