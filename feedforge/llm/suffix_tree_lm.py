@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-from .buckets import bucket_count, columns, deal, run_starts
+from ..session import cut_lineage, ensure_checkpoint_dir
+from .buckets import bucket_count, columns, deal, deal_owned, owned, run_starts
 from .flat import Words, free_name, mix, per_text, prefix, slices, span_hash, with_results
 
 #: Words in a context
@@ -89,18 +91,15 @@ def train(docs: DataFrame, known: Frequencies) -> SuffixTree:
     """The tree of all texts of ``docs(text)``, whose word frequencies are ``known``."""
     n = bucket_count(docs)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             tokens, text = _tokens(part.column("text"))
-            shorter = tokens
-            for length, (at, keys) in enumerate(_sequences(tokens, text), 1):
-                if length > 1:
-                    own, first, times = np.unique(keys, return_index=True, return_counts=True)
-                    first = at[first]
-                    dealt = deal(own % np.uint64(n), keys=own, contexts=shorter[first], suffixes=shorter[first + 1], times=times.astype(np.int32))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(dealt.num_rows, length)), *dealt.columns], ["length", *dealt.schema.names])
-                    shorter = np.zeros(len(tokens), dtype=np.uint64)
-                    shorter[at] = keys
+            *_, (begins, parts), (at, keys) = islice(_sequences(tokens, text), length)
+            shorter = tokens.copy()
+            shorter[begins] = parts
+            own, first, times = np.unique(keys, return_index=True, return_counts=True)
+            first = at[first]
+            yield deal(own % np.uint64(n), keys=own, contexts=shorter[first], suffixes=shorter[first + 1], times=times.astype(np.int32))
 
     def add(group: pa.Table) -> pa.Table:
         keys, contexts, suffixes, times = columns(group, "keys", "contexts", "suffixes", "times")
@@ -108,17 +107,16 @@ def train(docs: DataFrame, known: Frequencies) -> SuffixTree:
         times = np.bincount(at, weights=times, minlength=len(own)).astype(np.int64)
         often = times >= LEAST_COUNT
         first = first[often]
-        length = np.full(len(first), group["length"][0].as_py())
-        return pa.table({"length": length, "key": own[often], "context": contexts[first], "suffix": suffixes[first], "n": times[often]})
+        return pa.table({"key": own[often], "context": contexts[first], "suffix": suffixes[first], "n": times[often]})
 
-    counted = docs.select("text").mapInArrow(count, "length long, bucket long, keys array<long>, contexts array<long>, suffixes array<long>, times array<int>")
-    counted = counted.groupBy("length", "bucket").applyInArrow(add, "length long, key long, context long, suffix long, n long").checkpoint()
     # log_p: the log probability of a sequence's last word after the others
     base = F.log((F.col("count") + 0.5) / (known.tokens + 0.5 * (known.distinct + 1)))
     shorter = known.every.select(F.col("word").alias("key"), F.col("count").alias("n"), base.alias("log_p"), F.lit(0.0).alias("weight"))
     weights = shorter.select("key", "n", "weight")
     for length in range(2, DEPTH + 2):
-        own = counted.filter(F.col("length") == length).drop("length")
+        # one length at a time takes less room on disk
+        own = docs.select("text").mapInArrow(partial(count, length=length), "bucket long, keys array<long>, contexts array<long>, suffixes array<long>, times array<int>")
+        own = cut_lineage(own.groupBy("bucket").applyInArrow(add, "key long, context long, suffix long, n long"))
         own = own.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
         own = own.join(shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("below")), "suffix")
         own = own.withColumn("value", F.log((F.col("n") - DISCOUNT) / F.col("total")))
@@ -131,9 +129,9 @@ def train(docs: DataFrame, known: Frequencies) -> SuffixTree:
         own = own.join(contexts.select("context", "unseen"), "context", "left")
         kept = F.col("unseen").isNotNull()
         log_p, weight = F.when(kept, F.col("value")).otherwise(F.col("below")), F.when(kept, F.col("value") - F.col("below") - F.col("unseen")).otherwise(0.0)
-        shorter = own.select("key", "n", log_p.alias("log_p"), weight.alias("weight")).checkpoint()
+        shorter = cut_lineage(own.select("key", "n", log_p.alias("log_p"), weight.alias("weight")))
         weights = weights.union(shorter.select("key", "n", "weight")).union(contexts.select("context", "total", "unseen"))
-    weights = weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")).checkpoint()
+    weights = cut_lineage(weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")))
     frequent = F.col("n") >= known.tokens * FREQUENT
     table = weights.filter(frequent).select("key", "weight").toArrow()
     keys, values = table["key"].to_numpy().view(np.uint64), table["weight"].to_numpy()
@@ -166,7 +164,8 @@ def count_words(docs: DataFrame) -> Frequencies:
         h, at = np.unique(h, return_inverse=True)
         return pa.table({"word": h, "count": np.bincount(at, weights=times).astype(np.int64)})
 
-    counts = docs.select("text").mapInArrow(totals, "bucket long, words array<long>, times array<long>").groupBy("bucket").applyInArrow(add, "word long, count long").checkpoint()
+    counts = docs.select("text").mapInArrow(totals, "bucket long, words array<long>, times array<long>").groupBy("bucket").applyInArrow(add, "word long, count long")
+    counts = cut_lineage(counts)
     texts = docs.count()
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     tokens, distinct = tokens + texts, distinct + (texts > 0)
@@ -255,12 +254,12 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             gain += np.bincount(text[at], weights=_look_up(*frequent.value, keys)[0], minlength=len(gain))
         return [np.bincount(text, minlength=len(gain)) - 1, gain / np.log(10)]
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             tokens, text = _tokens(part.column("text"))
-            for at, keys in _sequences(tokens, text):
-                rare = ~_look_up(*frequent.value, keys)[1]
-                yield deal(keys[rare] % np.uint64(n), keys=keys[rare], rows=part.column("row").to_numpy()[text[at[rare]]])
+            *_, (at, keys) = islice(_sequences(tokens, text), length)
+            rare = ~_look_up(*frequent.value, keys)[1]
+            yield deal_owned(keys[rare] % np.uint64(n), part.column("row").to_numpy()[text[at[rare]]], {"keys": keys[rare]})
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -268,7 +267,7 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             yield deal(keys % np.uint64(n), keys=keys, weights=part.column("weight").to_numpy())
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        (keys, rows), (own, weights) = columns(asked, "keys", "rows"), columns(held, "keys", "weights")
+        (keys, rows), (own, weights) = owned(asked, ("keys",), ()), columns(held, "keys", "weights")
         order = np.argsort(own)
         gains, found = _look_up(own[order], weights[order], keys)
         rows, at = np.unique(rows[found], return_inverse=True)
@@ -280,10 +279,12 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         rows, at = np.unique(rows, return_inverse=True)
         return pa.table({same: rows, rest: np.bincount(at, weights=gains) / np.log(10)})
 
-    asked = docs.select(F.col(same).alias("row"), "text").mapInArrow(ask, "bucket long, keys array<long>, rows array<long>")
     held = tree.weights.mapInArrow(hold, "bucket long, keys array<long>, weights array<double>")
-    answers = asked.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(answer, "bucket long, rows array<long>, gains array<double>")
-    sums = answers.groupBy("bucket").applyInArrow(sum_up, f"{same} long, {rest} double")
+    answers = []
+    for length in range(1, DEPTH + 2):
+        asked = docs.select(F.col(same).alias("row"), "text").mapInArrow(partial(ask, length=length), "bucket long, keys array<long>, owners array<long>, lengths array<int>")
+        answers.append(cut_lineage(asked.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(answer, "bucket long, rows array<long>, gains array<double>")))
+    sums = reduce(DataFrame.union, answers).groupBy("bucket").applyInArrow(sum_up, f"{same} long, {rest} double")
     # equal texts have asked under one number, and gain the same
     sums = sums.join(docs.groupBy(same).count(), same).select(same, (F.col(rest) / F.col("count")).alias(rest))
     settled = with_results(docs, "n_tokens long, gain double", settle)
@@ -298,7 +299,7 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1).withColumn("row", F.xxhash64("doc_id", "text"))
     training = docs.filter("not held_out")
     known = count_words(training)
-    scored = score(docs, train(training, known)).drop("text").checkpoint()
+    scored = cut_lineage(score(docs, train(training, known)).drop("text"))
     sums = word_scores(docs.select("row", "text", (~F.col("held_out")).alias("learn")), known)
     copies = scored.groupBy("row").agg(F.count("*").alias("copies"))
     base = sums.join(copies, "row").select("row", F.expr("n_known div copies").alias("words"), (F.col("log_counts") / F.col("copies")).alias("logs"))
