@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .buckets import bucket_count, columns, deal, run_starts
 from .flat import BYTE_CODES, covered, free_name, mix, order_id, per_text, prefix, slices, span_hash, text_bytes, text_hashes, with_results
 from .repeats import listed, repeated_values
@@ -125,7 +126,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         return values, text
 
     texts = docs.select(F.col(key).alias("id"), "text")
-    repeated = repeated_values(texts, anchors, first_too=True)
+    repeated = cut_lineage(repeated_values(texts, anchors, first_too=True))
     spans = ["ids", "starts", "ends"]
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,6 +187,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     arrays = "bucket long, ids array<long>, starts array<long>, ends array<long>"
     pieces = texts.join(repeated, "id").mapInArrow(cut_pieces, arrays + ", anchor long, piece binary")
     gone = pieces.groupBy("bucket").applyInArrow(compare, arrays).groupBy("bucket").applyInArrow(by_document, "id long, starts array<long>, ends array<long>")
+    gone = cut_lineage(gone)
     docs = docs.join(gone.select(F.col("id").alias(key), F.col("starts").alias(starts_), F.col("ends").alias(ends_)), key, "left")
 
     def cut(part: pa.RecordBatch) -> list:
