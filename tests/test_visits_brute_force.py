@@ -180,3 +180,24 @@ def test_co_viewed_pairs_and_abandonment(spark, sf001, events):
     got = rows(visits.co_viewed_pairs(spark, sf001, block=3), "product_a", "product_b", "sessions")
     assert got == want
     assert rows(visits.basket_abandonment(spark, sf001), "user_id", "session_index", "last_step", "basket_value", "products") == abandoned
+
+
+def test_pairs_of_wide_groups(spark):
+    """Two long sessions of 12,000 products each share three of them; writing out all their pairs would take gigabytes."""
+    wide = [("u", i, f"p{i * 11997 + k}") for i in (0, 1) for k in range(12000)]
+    alone = [("v", k, f"p{k}") for k in range(23997)]  # so that each product is in two sessions
+    narrow = [("w", 1, p) for p in ("p1", "p2", "p11998", "q")] + [("w", 2, "p2"), ("w", 2, "q")]
+    items = spark.createDataFrame(wide + alone + narrow, "u string, s int, p string")
+    got = rows(visits.pairs_seen_together(items, ["u", "s"], 2), "product_a", "product_b", "groups")
+    want = {("p11997", "p11998"): 2, ("p11997", "p11999"): 2, ("p11998", "p11999"): 2, ("p1", "p2"): 2, ("p1", "p11998"): 2, ("p11998", "p2"): 2, ("p2", "q"): 2}
+    assert got == Counter((*p, n) for p, n in want.items())
+
+
+def test_wide_groups_count_like_others(spark):
+    groups = [(g, f"p{(g * k * k + k) % 37}") for g in range(90) for k in range(2 + g % 9)]
+    items = spark.createDataFrame(sorted(set(groups)), "g int, p string")
+    of = {g: sorted(p for h, p in set(groups) if h == g) for g in range(90)}
+    pairs = Counter(pair for products in of.values() for pair in combinations(products, 2))
+    for least in (1, 2, 3):
+        want = Counter((*p, n) for p, n in pairs.items() if n >= least)
+        assert rows(visits.pairs_seen_together(items, ["g"], least, block=2, wide=4), "product_a", "product_b", "groups") == want
