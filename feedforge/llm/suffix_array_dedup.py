@@ -5,9 +5,10 @@ inner half-width strings, their anchor. Anchors that occur once are out;
 the text around the others is cut into pieces, one a run of windows with
 the same anchor place, and equal anchors meet. Where the pieces of an anchor
 differ, their Burrows-Wheeler transforms, built shard by shard, are merged by
-refining the interleave one symbol a round. After ``width`` rounds, what still
-stands in one block shares a prefix of ``width`` bytes: the repeated
-intervals, found without sorting all suffixes again.
+refining the interleave by two symbols a round; rows that stand alone in their
+block leave it. What still stands in one block after ``width`` symbols shares a
+prefix of ``width`` bytes: the repeated intervals, found without sorting all
+suffixes again.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from .flat import BYTE_CODES, covered, free_name, mix, order_id, per_text, prefi
 from .repeats import listed, repeated_values
 
 WIDTH, SHARD_SYMBOLS = 100, 1 << 18
+#: Transforms of about so many symbols are merged at once; pieces of one anchor always are
+MERGED_SYMBOLS = 1 << 19
 
 
 def anchored(column: pa.Array, width: int) -> tuple[np.ndarray, ...]:
@@ -50,6 +53,11 @@ def anchored(column: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     return anchors[first], begin, end, text[first], text_hashes(data, sums, begin, end)
 
 
+def _tied(new: np.ndarray) -> np.ndarray:
+    """Which places of sorted values share theirs, from where runs begin."""
+    return np.flatnonzero(~new | ~np.append(new[1:], True))
+
+
 def _transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of a shard of pieces, each closed by a mark of its own (0
     in the transform), and the suffixes' places in the pieces set end to end with their marks."""
@@ -58,42 +66,44 @@ def _transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     text[ends] = 0
     rank = text + len(pieces)
     rank[ends] = np.arange(len(pieces))
-    step = 1
-    while True:
-        key = rank << 32
-        key[:-step] |= rank[step:] + 1
-        order = np.argsort(key, kind="stable")
-        new = np.cumsum(run_starts(key[order])) - 1
-        rank = np.empty_like(rank)
-        rank[order] = new
-        if new[-1] == len(new) - 1:
-            return text[order - 1].astype(np.uint16), order
-        step *= 2
+    order = np.argsort(rank)
+    new = run_starts(rank[order])
+    rank[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
+    at, step = _tied(new), 1
+    while len(at):  # only suffixes that aren't in their final place yet are sorted again
+        open_ = order[at]
+        key = rank[open_] << 32 | rank[open_ + step]
+        by = np.argsort(key)
+        open_, new = open_[by], run_starts(key[by])
+        order[at] = open_
+        rank[open_] = at[np.flatnonzero(new)][np.cumsum(new) - 1]
+        at, step = at[_tied(new)], step * 2
+    return text[order - 1].astype(np.uint16), order
 
 
 def repeated_intervals(shards: list[list[bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of all strings of ``width`` bytes that occur more than once, in the pieces of all
     shards set end to end with one mark after each, and the number of each string."""
     parts = [_transform(s) for s in shards]
-    sizes = [len(p[0]) for p in parts]
-    source = np.repeat(np.arange(len(parts), dtype=np.uint16), sizes)
-    marks = np.repeat(np.arange(len(parts), dtype=np.uint16), [len(s) for s in shards])
-    block = np.zeros(len(source), dtype=np.int64)
-    transforms, bases = np.concatenate([p[0] for p in parts]), np.cumsum([0, *sizes[:-1]])
-    for _ in range(width):
-        # the j-th row of a source in the interleave is the j-th of its own transform
-        rows = np.empty(len(source), dtype=np.int64)
-        rows[np.argsort(source, kind="stable")] = np.arange(len(source))
-        symbols = transforms[rows]
-        order = np.argsort(symbols, kind="stable")[len(marks) :]
-        new = run_starts(symbols[order], block[order])
-        source = np.concatenate([marks, source[order]])
-        block = np.concatenate([np.arange(len(marks)), len(marks) + np.cumsum(new) - 1])
-    rows = np.empty(len(source), dtype=np.int64)
-    rows[np.argsort(source, kind="stable")] = np.arange(len(source))
-    places = np.concatenate([p[1] + b for p, b in zip(parts, bases)])[rows]
-    many = np.bincount(block)[block] > 1
-    return places[many], block[many]
+    bases = np.cumsum([0, *(len(p[0]) for p in parts)])
+    symbols, places = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] + b for p, b in zip(parts, bases)])
+    # the row, in the same transform, of the suffix that is one symbol longer
+    longer = np.empty(len(symbols), dtype=np.int64)
+    for (own, _), base in zip(parts, bases):
+        longer[base + np.argsort(own, kind="stable")] = np.arange(base, base + len(own))
+    # two symbols a round; the bytes of UTF-8 are few enough for pairs of them to be short keys, which sort in linear time
+    kinds, second = int(symbols.max()) + 1, symbols[longer]
+    pairs = second.astype(np.uint16 if kinds**2 <= 1 << 16 else np.uint32) * kinds + symbols
+    pairs[(symbols == 0) | (second == 0)] = 0
+    rows, block = np.arange(len(symbols)), np.zeros(len(symbols), dtype=np.int64)
+    for keys, to in [(symbols, longer)] * (width % 2) + [(pairs, longer[longer])] * (width // 2):
+        key = keys[rows]
+        order = np.argsort(key, kind="stable")[np.count_nonzero(key == 0) :]  # no string goes on over a mark
+        new = run_starts(key[order], block[order])
+        # what stands alone in its block stays alone, with all longer strings that end in it
+        many = _tied(new)
+        rows, block = to[rows[order[many]]], np.cumsum(new)[many]
+    return places[rows], block
 
 
 def _later(group: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -163,14 +173,20 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             first = order[run_starts(same[order])]
             _, at, many = np.unique(anchor[first], return_inverse=True, return_counts=True)
             first = first[many[at] > 1]
-            if len(first):
-                texts = pieces.take(pa.array(first)).to_pylist()
+            # equal strings have the same anchor, so a few anchors at a time find them all in little memory
+            first = first[np.argsort(anchor[first], kind="stable")]
+            sizes = pc.binary_length(pieces).to_numpy()[first].astype(np.int64) + 1
+            run = run_starts(anchor[first])
+            part = ((np.cumsum(sizes) - sizes)[run] // MERGED_SYMBOLS)[np.cumsum(run) - 1]
+            cuts = np.flatnonzero(run_starts(part))
+            for some in np.split(first, cuts[1:]) if len(first) else []:
+                texts = pieces.take(pa.array(some)).to_pylist()
                 sizes = np.array([len(t) + 1 for t in texts])
                 base = np.cumsum(sizes) - sizes
                 cuts = [0, *(np.flatnonzero(np.diff(base // SHARD_SYMBOLS)) + 1).tolist(), len(texts)]
                 places, string = repeated_intervals([texts[a:b] for a, b in zip(cuts, cuts[1:])], width)
                 piece = np.searchsorted(base, places, side="right") - 1
-                i, s = ids[first[piece]], starts[first[piece]] + places - base[piece]
+                i, s = ids[some[piece]], starts[some[piece]] + places - base[piece]
                 later = _later(string, i, s)
                 out.append([i[later], s[later], s[later] + width])
         i, s, e = (np.concatenate(x) for x in zip(*out))

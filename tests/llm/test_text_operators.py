@@ -96,6 +96,15 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def test_merge_leaves_out_what_no_longer_repeats():
+    """Made-up noise repeats no string of over a few bytes, so however long the strings asked for, the rounds after cost nothing."""
+    noise = [random.Random(i).randbytes(50_000).replace(b"\xff", b"a") for i in range(4)]
+    begin = time.process_time()
+    places, _ = suffix_array_dedup.repeated_intervals([noise[:2], [*noise[2:], noise[0][:3001]]], 3000)
+    assert sorted(places.tolist()) == [0, 1, 200_004, 200_005]
+    assert time.process_time() - begin < 10
+
+
 def test_banded_edit_distance():
     r = random.Random(5)
     for _ in range(3000):
