@@ -140,3 +140,12 @@ def test_second_category_load_appends_and_a_repeat_replaces(spark):
 
 def test_feed_batch_read_matches_pixel_feed(spark, sf001):
     assert pixel_feed(spark, sf001).count() == read_table(spark, sf001, "pixel_hits").count()
+
+
+def test_long_messages_are_written_by_more_tasks(spark, sf001, monkeypatch):
+    """No task may have to read a whole batch because its messages are few but long."""
+    root, feed = split_feed(spark, sf001, "shipment_feed")
+    monkeypatch.setattr(jobs, "BYTES_PER_FILE", feed.agg(F.sum(F.octet_length("value"))).first()[0] // 3 + 1, raising=False)
+    jobs.shipment_job(stream_messages(spark, root, "shipment_feed"), f"{root}/out", f"{root}/ck").awaitTermination()
+    log = spark.read.parquet(f"{root}/out/bookings_log")
+    assert len(log.inputFiles()) == 3 and log.count() == feed.count()
