@@ -149,3 +149,12 @@ def test_long_messages_are_written_by_more_tasks(spark, sf001, monkeypatch):
     jobs.shipment_job(stream_messages(spark, root, "shipment_feed"), f"{root}/out", f"{root}/ck").awaitTermination()
     log = spark.read.parquet(f"{root}/out/bookings_log")
     assert len(log.inputFiles()) == 3 and log.count() == feed.count()
+
+
+def test_manifest_branch_leaves_long_messages_spread(spark, sf001, monkeypatch):
+    """With the manifest lines switched on, the booking tables are still written by several tasks, and each message is flagged once."""
+    root, feed = split_feed(spark, sf001, "shipment_feed")
+    monkeypatch.setattr(jobs, "BYTES_PER_FILE", feed.agg(F.sum(F.octet_length("value"))).first()[0] // 3 + 1, raising=False)
+    jobs.shipment_job(stream_messages(spark, root, "shipment_feed"), f"{root}/out", f"{root}/ck", manifests=True).awaitTermination()
+    assert all(len(spark.read.parquet(f"{root}/out/{t}").inputFiles()) > 1 for t in ("orders", "details", "bookings_topic", "bookings_log"))
+    assert bag(spark.read.parquet(f"{root}/out/manifests_log").select("msg_id")) == bag(feed.select("msg_id"))
