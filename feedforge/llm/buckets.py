@@ -37,9 +37,14 @@ def run_starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def _short(bucket: np.ndarray) -> np.ndarray:
+    """The bucket numbers in as few bytes as they need: short keys sort in linear time."""
+    return bucket.astype(np.uint16 if bucket.max(initial=0) < 1 << 16 else np.int64)
+
+
 def deal(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket that occurs, its values as lists."""
-    bucket = bucket.astype(np.uint16 if bucket.max(initial=0) < 1 << 16 else np.int64)  # short keys sort in linear time
+    bucket = _short(bucket)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     starts = np.flatnonzero(run_starts(bucket))
@@ -51,7 +56,7 @@ def deal(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 def deal_owned(bucket: np.ndarray, owners: np.ndarray, values: dict[str, np.ndarray], **about: np.ndarray) -> pa.RecordBatch:
     """Like ``deal`` for ``values`` that belong to ``owners``, equal owners side by side. An owner and
     what is said ``about`` it stand once for its values in a bucket, whose number is in ``lengths``."""
-    bucket = bucket.astype(np.int64)
+    bucket = _short(bucket)
     order = np.argsort(bucket, kind="stable")
     first = np.flatnonzero(run_starts(bucket[order], owners[order]))
     lengths = np.diff(np.append(first, len(order))).astype(np.int32)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, ensure_checkpoint_dir
 from .buckets import bucket_count, columns, deal, deal_owned, owned, run_starts
-from .flat import Words, free_name, mix, per_text, prefix, slices, span_hash, with_results
+from .flat import BASE, Words, free_name, mix, per_text, slices
 
 #: Words in a context
 DEPTH = 2
@@ -37,6 +37,8 @@ DEPTH = 2
 FREQUENT = 1e-5
 #: The tree has the word sequences seen this often or more
 LEAST_COUNT = 2
+#: Texts ask for their sequences' weights in so many steps, each for its share of the hashes: that takes less room on disk
+STEPS = 3
 #: Divergence, in nats over all occurrences, that keeps a context; and what smoothing takes from each count
 DIVERGENCE, DISCOUNT = 3.0, 0.6
 
@@ -57,8 +59,8 @@ class Frequencies:
 
 @dataclass
 class SuffixTree:
-    """``weights(key, weight)`` of word sequences by their hash; those of frequent ones,
-    zeros too, are in ``keys`` (sorted) and ``values`` instead."""
+    """``weights(bucket, keys, weights)`` of word sequences by their hash, many in a row; those of
+    frequent ones, zeros too, are in ``keys`` (sorted) and ``values`` instead."""
 
     weights: DataFrame
     keys: np.ndarray
@@ -77,66 +79,112 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, text
 
 
-def _sequences(tokens: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1 to DEPTH + 1, where sequences within one text begin, and their
-    hashes. The end after a text is no sequence of its own."""
-    sums = prefix(tokens)
-    for length in range(1, DEPTH + 2):
-        span = max(length, 2) - 1
-        at = np.flatnonzero(text[:-span] == text[span:])
-        yield at, tokens[at] if length == 1 else span_hash(sums, at, at + length)
+def _longer(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The hashes of sequences from those of all their words but the last, and of all but the first."""
+    return mix(contexts * np.uint64(BASE) + suffixes)
+
+
+def _hashes(tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """The hashes of the sequences that begin at each token, for each length from 1 to DEPTH + 1."""
+    yield tokens
+    for _ in range(DEPTH):
+        tokens = _longer(tokens[:-1], tokens[1:])
+        yield tokens
+
+
+def _within(text: np.ndarray, length: int) -> np.ndarray:
+    """Where sequences within one text begin. The end after a text is no sequence of its own."""
+    span = max(length, 2) - 1
+    return np.flatnonzero(text[:-span] == text[span:])
 
 
 def train(docs: DataFrame, known: Frequencies) -> SuffixTree:
-    """The tree of all texts of ``docs(text)``, whose word frequencies are ``known``."""
-    n = bucket_count(docs)
+    """The tree of all texts of ``docs(text)``, whose word frequencies are ``known``.
+
+    Sequences travel as a context and a suffix, from which their own hash follows. They meet
+    their equals first, then their suffix, then the others of their context.
+    """
+    n, whole, least = np.uint64(bucket_count(docs)), known.tokens + 0.5 * (known.distinct + 1), known.tokens * FREQUENT
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            keys, times = part.column("word").to_numpy().view(np.uint64), part.column("count").to_numpy()
+            yield deal(keys % n, keys=keys, times=times, log_ps=np.log((times + 0.5) / whole), weights=np.zeros(len(keys)))
 
     def count(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             tokens, text = _tokens(part.column("text"))
-            *_, (begins, parts), (at, keys) = islice(_sequences(tokens, text), length)
-            shorter = tokens.copy()
-            shorter[begins] = parts
-            own, first, times = np.unique(keys, return_index=True, return_counts=True)
+            shorter, at = next(islice(_hashes(tokens), length - 2, None)), _within(text, length)
+            keys, first, times = np.unique(_longer(shorter[at], shorter[at + 1]), return_index=True, return_counts=True)
             first = at[first]
-            yield deal(own % np.uint64(n), keys=own, contexts=shorter[first], suffixes=shorter[first + 1], times=times.astype(np.int32))
+            yield deal(keys % n, contexts=shorter[first], suffixes=shorter[first + 1], times=times)
 
     def add(group: pa.Table) -> pa.Table:
-        keys, contexts, suffixes, times = columns(group, "keys", "contexts", "suffixes", "times")
-        own, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        times = np.bincount(at, weights=times, minlength=len(own)).astype(np.int64)
+        contexts, suffixes, times = columns(group, "contexts", "suffixes", "times")
+        contexts, suffixes = contexts.view(np.uint64), suffixes.view(np.uint64)
+        _, first, at = np.unique(_longer(contexts, suffixes), return_index=True, return_inverse=True)
+        times = np.bincount(at, weights=times, minlength=len(first)).astype(np.int64)
         often = times >= LEAST_COUNT
         first = first[often]
-        return pa.table({"key": own[often], "context": contexts[first], "suffix": suffixes[first], "n": times[often]})
-
-    # log_p: the log probability of a sequence's last word after the others
-    base = F.log((F.col("count") + 0.5) / (known.tokens + 0.5 * (known.distinct + 1)))
-    shorter = known.every.select(F.col("word").alias("key"), F.col("count").alias("n"), base.alias("log_p"), F.lit(0.0).alias("weight"))
-    weights = shorter.select("key", "n", "weight")
+        return pa.Table.from_batches([deal(suffixes[first] % n, contexts=contexts[first], suffixes=suffixes[first], times=times[often])])
+
+    def meet_suffix(group: pa.Table, shorter: pa.Table) -> pa.Table:
+        (contexts, suffixes, times), (keys, log_ps) = columns(group, "contexts", "suffixes", "times"), columns(shorter, "keys", "log_ps")
+        order = np.argsort(keys)
+        below, _ = _look_up(keys[order], log_ps[order], suffixes)
+        contexts, suffixes = contexts.view(np.uint64), suffixes.view(np.uint64)
+        return pa.Table.from_batches([deal(contexts % n, contexts=contexts, keys=_longer(contexts, suffixes), times=times, below=below)])
+
+    def weigh(group: pa.Table, shorter: pa.Table, longest: bool) -> pa.Table:
+        (contexts, keys, times, below), (held, totals) = columns(group, "contexts", "keys", "times", "below"), columns(shorter, "keys", "times")
+        if not len(keys):
+            return empty
+        order = np.argsort(held)
+        contexts, at = np.unique(contexts, return_inverse=True)
+        total, _ = _look_up(held[order], totals[order], contexts)
+        sums = lambda values: np.bincount(at, weights=values, minlength=len(contexts))
+        value = np.log((times - DISCOUNT) / total[at])
+        # words not seen here share the rest in proportion to what the suffix gives them
+        rest, free = np.maximum(1 - sums(times - DISCOUNT) / total, 1e-9), np.maximum(1 - sums(np.exp(below)), 1e-9)
+        unseen = np.log(rest / free)
+        kept = sums(times * (value - below)) + (total - sums(times)) * unseen >= DIVERGENCE
+        log_ps, weights = np.where(kept[at], value, below), np.where(kept[at], value - below - unseen[at], 0.0)
+        if longest:  # no others build on these, so only those that the tree gets matter
+            needed = (weights != 0) | (times >= least)
+            keys, times, log_ps, weights = keys[needed], times[needed], log_ps[needed], weights[needed]
+        contexts, none = contexts[kept], np.zeros(kept.sum())
+        keys = np.append(keys, contexts).view(np.uint64)
+        # a context's second entry adds to its weight only
+        return pa.Table.from_batches([deal(keys % n, keys=keys, times=np.append(times, none.astype(np.int64)), log_ps=np.append(log_ps, none), weights=np.append(weights, unseen[kept]))])
+
+    def total(group: pa.Table) -> pa.Table:
+        keys, times, weights = columns(group, "keys", "times", "weights")
+        keys, at = np.unique(keys, return_inverse=True)
+        times, weights = (np.bincount(at, weights=w, minlength=len(keys)).astype(float) for w in (times, weights))
+        frequent, keys = times >= least, keys.view(np.uint64)
+        parts = [deal(keys[m] % n, keys=keys[m], weights=weights[m]) for m in (frequent, ~frequent & (weights != 0))]
+        return pa.concat_tables(pa.Table.from_batches([p]).append_column("frequent", pa.array([i == 0] * p.num_rows, pa.bool_())) for i, p in enumerate(parts))
+
+    sequences, level_type = "bucket long, contexts array<long>, suffixes array<long>, times array<long>", "bucket long, keys array<long>, times array<long>, log_ps array<double>, weights array<double>"
+    empty = pa.Table.from_batches([deal(np.zeros(0, np.uint64), keys=np.zeros(0, np.uint64), times=np.zeros(0, np.int64), log_ps=np.zeros(0), weights=np.zeros(0))])
+    levels = [known.every.mapInArrow(words, level_type)]
     for length in range(2, DEPTH + 2):
         # one length at a time takes less room on disk
-        own = docs.select("text").mapInArrow(partial(count, length=length), "bucket long, keys array<long>, contexts array<long>, suffixes array<long>, times array<int>")
-        own = cut_lineage(own.groupBy("bucket").applyInArrow(add, "key long, context long, suffix long, n long"))
-        own = own.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
-        own = own.join(shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("below")), "suffix")
-        own = own.withColumn("value", F.log((F.col("n") - DISCOUNT) / F.col("total")))
-        # words not seen here share the rest in proportion to what the suffix gives them
-        contexts = own.groupBy("context", "total").agg(
-            F.greatest(1 - F.sum(F.col("n") - DISCOUNT) / F.col("total"), F.lit(1e-9)).alias("rest"), F.greatest(1 - F.sum(F.exp("below")), F.lit(1e-9)).alias("free"),
-            F.sum(F.col("n") * (F.col("value") - F.col("below"))).alias("gain"), (F.col("total") - F.sum("n")).alias("others"),
-        )
-        contexts = contexts.withColumn("unseen", F.log(F.col("rest") / F.col("free"))).filter(F.col("gain") + F.col("others") * F.col("unseen") >= DIVERGENCE)
-        own = own.join(contexts.select("context", "unseen"), "context", "left")
-        kept = F.col("unseen").isNotNull()
-        log_p, weight = F.when(kept, F.col("value")).otherwise(F.col("below")), F.when(kept, F.col("value") - F.col("below") - F.col("unseen")).otherwise(0.0)
-        shorter = cut_lineage(own.select("key", "n", log_p.alias("log_p"), weight.alias("weight")))
-        weights = weights.union(shorter.select("key", "n", "weight")).union(contexts.select("context", "total", "unseen"))
-    weights = cut_lineage(weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")))
-    frequent = F.col("n") >= known.tokens * FREQUENT
-    table = weights.filter(frequent).select("key", "weight").toArrow()
-    keys, values = table["key"].to_numpy().view(np.uint64), table["weight"].to_numpy()
+        own = docs.select("text").mapInArrow(partial(count, length=length), sequences)
+        own = own.groupBy("bucket").applyInArrow(add, sequences)
+        longest = length > DEPTH
+        # checkpoints stay, so only what saves more than it takes gets one
+        own = cut_lineage(own) if longest else own
+        meet = lambda own, column, f, kind: own.groupBy("bucket").cogroup(levels[-1].select("bucket", "keys", column).groupBy("bucket")).applyInArrow(f, kind)
+        own = meet(own, "log_ps", meet_suffix, "bucket long, contexts array<long>, keys array<long>, times array<long>, below array<double>")
+        own = meet(own, "times", partial(weigh, longest=longest), level_type)
+        levels.append(own if longest else cut_lineage(own))
+    weights = reduce(DataFrame.union, levels).select("bucket", "keys", "times", "weights")
+    weights = cut_lineage(weights.groupBy("bucket").applyInArrow(total, "bucket long, keys array<long>, weights array<double>, frequent boolean"))
+    keys, values = columns(weights.filter("frequent").select("keys", "weights").toArrow(), "keys", "weights")
+    keys = keys.view(np.uint64)
     order = np.argsort(keys)
-    return SuffixTree(weights.filter(~frequent & (F.col("weight") != 0)).select("key", "weight"), keys[order], values[order])
+    return SuffixTree(weights.filter("not frequent").drop("frequent"), keys[order], values[order])
 
 
 def _word_pairs(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -244,51 +292,67 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     empty one. Columns of these names are replaced."""
     n = bucket_count(docs)
     frequent = docs.sparkSession.sparkContext.broadcast((tree.keys, tree.values))
-    same, rest = free_name(docs, "same"), free_name(docs, "rest")
+    docs = docs.drop("n_tokens", "gain")
+    same = free_name(docs, "same")
     docs = docs.withColumn(same, F.xxhash64(F.coalesce("text", F.lit(""))))
+    settled = {"rows": pa.int64(), "gains": pa.float64(), "tokens": pa.int64(), "copies": pa.int64()}
+    asked = {"keys": pa.int64(), "owners": pa.int64(), "lengths": pa.int32()}
+    spell = lambda kinds: "bucket long, " + ", ".join(f"{c} array<{ {pa.int64(): 'long', pa.int32(): 'int', pa.float64(): 'double'}[t]}>" for c, t in kinds.items())
 
-    def settle(part: pa.RecordBatch) -> list:
-        tokens, text = _tokens(part.column("text"))
-        gain = np.zeros(part.num_rows)
-        for at, keys in _sequences(tokens, text):
-            gain += np.bincount(text[at], weights=_look_up(*frequent.value, keys)[0], minlength=len(gain))
-        return [np.bincount(text, minlength=len(gain)) - 1, gain / np.log(10)]
+    in_step = lambda keys, step: (keys >> np.uint64(32)) % np.uint64(STEPS) == step
 
-    def ask(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             tokens, text = _tokens(part.column("text"))
-            *_, (at, keys) = islice(_sequences(tokens, text), length)
-            rare = ~_look_up(*frequent.value, keys)[1]
-            yield deal_owned(keys[rare] % np.uint64(n), part.column("row").to_numpy()[text[at[rare]]], {"keys": keys[rare]})
+            rows, gains, rare = part.column("row").to_numpy(), np.zeros(part.num_rows), []
+            for length, keys in enumerate(_hashes(tokens), 1):
+                at = _within(text, length)
+                at = at[in_step(keys[at], step)]
+                values, found = _look_up(*frequent.value, keys[at])
+                gains += np.bincount(text[at], weights=values, minlength=len(gains))
+                rare.append((keys[at[~found]], text[at[~found]]))
+            keys, owners = (np.concatenate(c) for c in zip(*rare))
+            order = np.argsort(owners.astype(np.uint16 if len(rows) < 1 << 16 else np.int64), kind="stable")  # short keys sort in linear time
+            keys, owners = keys[order], owners[order]
+            first = step == 0  # texts and their tokens count once
+            sizes, copies = (np.bincount(text, minlength=len(rows)) - 1) * first, np.full(len(rows), int(first))
+            for batch in (deal_owned(keys % np.uint64(n), rows[owners], {"keys": keys}), deal(mix(rows.view(np.uint64)) % np.uint64(n), rows=rows, gains=gains, tokens=sizes, copies=copies)):
+                by_name = dict(zip(batch.schema.names, batch.columns))
+                kinds = asked | settled
+                yield pa.RecordBatch.from_arrays([by_name["bucket"], *(by_name.get(c, pa.nulls(batch.num_rows, pa.list_(t))) for c, t in kinds.items())], ["bucket", *kinds])
 
-    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hold(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            keys = part.column("key").to_numpy().view(np.uint64)
-            yield deal(keys % np.uint64(n), keys=keys, weights=part.column("weight").to_numpy())
+            keys, weights = columns(pa.Table.from_batches([part]), "keys", "weights")
+            keys = keys.view(np.uint64)
+            own = in_step(keys, step)
+            yield deal(keys[own] % np.uint64(n), keys=keys[own], weights=weights[own])
 
-    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        (keys, rows), (own, weights) = owned(asked, ("keys",), ()), columns(held, "keys", "weights")
+    def answer(group: pa.Table, held: pa.Table) -> pa.Table:
+        (keys, owners), (own, weights) = owned(group, ("keys",), ()), columns(held, "keys", "weights")
         order = np.argsort(own)
         gains, found = _look_up(own[order], weights[order], keys)
-        rows, at = np.unique(rows[found], return_inverse=True)
-        gains = np.bincount(at, weights=gains[found], minlength=len(rows)).astype(float)
-        return pa.Table.from_batches([deal(mix(rows.view(np.uint64)) % np.uint64(n), rows=rows, gains=gains)])
+        owners, at = np.unique(owners[found], return_inverse=True)
+        gains = np.bincount(at, weights=gains[found], minlength=len(owners)).astype(float)
+        none = np.zeros(len(owners), dtype=np.int64)
+        rows, gains, tokens, copies = (np.append(a, b) for a, b in zip(columns(group, *settled), (owners, gains, none, none)))
+        return pa.Table.from_batches([deal(mix(rows.view(np.uint64)) % np.uint64(n), rows=rows, gains=gains.astype(float), tokens=tokens, copies=copies)])
 
     def sum_up(group: pa.Table) -> pa.Table:
-        rows, gains = columns(group, "rows", "gains")
+        rows, *values = columns(group, *settled)
         rows, at = np.unique(rows, return_inverse=True)
-        return pa.table({same: rows, rest: np.bincount(at, weights=gains) / np.log(10)})
+        gains, tokens, copies = (np.bincount(at, weights=v, minlength=len(rows)) for v in values)
+        return pa.table({same: rows, "gain": gains.astype(float), "tokens": tokens.astype(np.int64), "copies": copies.astype(np.int64)})
 
-    held = tree.weights.mapInArrow(hold, "bucket long, keys array<long>, weights array<double>")
     answers = []
-    for length in range(1, DEPTH + 2):
-        asked = docs.select(F.col(same).alias("row"), "text").mapInArrow(partial(ask, length=length), "bucket long, keys array<long>, owners array<long>, lengths array<int>")
-        answers.append(cut_lineage(asked.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(answer, "bucket long, rows array<long>, gains array<double>")))
-    sums = reduce(DataFrame.union, answers).groupBy("bucket").applyInArrow(sum_up, f"{same} long, {rest} double")
+    for step in range(STEPS):
+        held = tree.weights.mapInArrow(partial(hold, step=step), "bucket long, keys array<long>, weights array<double>")
+        questions = docs.select(F.col(same).alias("row"), "text").mapInArrow(partial(ask, step=step), spell(asked | settled))
+        answered = questions.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(answer, spell(settled))
+        answers.append(cut_lineage(answered.groupBy("bucket").applyInArrow(sum_up, f"{same} long, gain double, tokens long, copies long")))
     # equal texts have asked under one number, and gain the same
-    sums = sums.join(docs.groupBy(same).count(), same).select(same, (F.col(rest) / F.col("count")).alias(rest))
-    settled = with_results(docs, "n_tokens long, gain double", settle)
-    return settled.join(sums, same, "left").withColumn("gain", F.col("gain") + F.coalesce(rest, F.lit(0.0))).drop(same, rest)
+    sums = reduce(DataFrame.union, answers).groupBy(same).agg(F.expr("sum(tokens) div sum(copies)").alias("n_tokens"), (F.sum("gain") / F.sum("copies") / float(np.log(10))).alias("gain"))
+    return docs.join(sums, same).drop(same)
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

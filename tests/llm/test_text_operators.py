@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from feedforge.llm import decontamination, flat, line_dedup, mixing, ngram_join, substring_dedup, suffix_array_dedup, suffix_tree_lm, token_counts, toxicity, vector_search
+from feedforge.session import ensure_checkpoint_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, id string, kept int, size string"
@@ -284,6 +285,19 @@ def test_language_model_learns_sequences_that_are_rare_in_a_large_corpus(spark):
     assert found["zig zag"] > found["zag zig"] + 2
 
 
+def test_language_model_leaves_little_on_disk(spark):
+    """Each sequence of the tree may take a few numbers in the checkpoints, not a row for every step."""
+    r = random.Random(4)
+    texts = [" ".join(f"w{r.randrange(20000)}" for _ in range(1000)) for _ in range(40)]
+    docs = spark.createDataFrame([(t,) for t in texts * 2], "text string")
+    known = suffix_tree_lm.count_words(docs)
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
+    before = size()
+    suffix_tree_lm.train(docs, known)
+    assert size() - before < 50 * 80_000  # about as many sequences are seen twice
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert substring_dedup.remove_repeated_passages(none).count() == 0
