@@ -158,3 +158,13 @@ def test_manifest_branch_leaves_long_messages_spread(spark, sf001, monkeypatch):
     jobs.shipment_job(stream_messages(spark, root, "shipment_feed"), f"{root}/out", f"{root}/ck", manifests=True).awaitTermination()
     assert all(len(spark.read.parquet(f"{root}/out/{t}").inputFiles()) > 1 for t in ("orders", "details", "bookings_topic", "bookings_log"))
     assert bag(spark.read.parquet(f"{root}/out/manifests_log").select("msg_id")) == bag(feed.select("msg_id"))
+
+
+def test_a_large_batch_from_few_files_gets_more_tasks_than_cores(spark, sf001, monkeypatch):
+    """Compressed files hold far more text than their splits suggest; the share of one task may not grow with the batch."""
+    root, feed = split_feed(spark, sf001, "shipment_feed")
+    files = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(jobs, "BYTES_PER_FILE", feed.agg(F.sum(F.octet_length("value"))).first()[0] // files + 1)
+    jobs.shipment_job(stream_messages(spark, root, "shipment_feed"), f"{root}/out", f"{root}/ck", manifests=True).awaitTermination()
+    log = spark.read.parquet(f"{root}/out/bookings_log")
+    assert len(log.inputFiles()) == files and log.count() == feed.count()
